@@ -143,3 +143,10 @@ FROM silver_order_payments p JOIN silver_orders o USING (order_id)
 WHERE o.order_status = 'delivered'
 GROUP BY p.payment_type
 """
+
+# Extra common table expressions over ``SILVER_CTES`` for reports built on the
+# same delivered item rows as the category report.
+CATEGORIZED_ITEMS_CTE = f""",
+delivered_items AS ({DELIVERED_ITEMS_SQL}),
+categorized_items AS ({CATEGORIZED_ITEMS_SQL})
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.email import email_is_valid
 from shoplake.functions.text import normalized
 from shoplake.operators.quality import rejected_rows, violation_counts
-from shoplake.plans import gold
+from shoplake.plans import gold, silver
 from shoplake.plans.bronze import bronze_feed, bronze_orders, order_events
 from shoplake.plans.silver import (
     ORDER_STATUSES,
@@ -177,3 +177,74 @@ def invalid_email_by_state(spark: SparkSession, location: str) -> DataFrame:
         )
         .withColumn("invalid_share", F.col("invalid_emails") / F.col("customers"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports above.
+
+_CLEAN_SQL = {
+    "orders": silver.CLEAN_ORDERS_SQL,
+    "customers": silver.CLEAN_CUSTOMERS_SQL,
+    "order_items": silver.CLEAN_ORDER_ITEMS_SQL,
+    "order_payments": silver.CLEAN_ORDER_PAYMENTS_SQL,
+    "products": silver.CLEAN_PRODUCTS_SQL,
+}
+
+
+def _violated(predicate: str) -> str:
+    return f"NOT coalesce(({predicate}), false)"
+
+
+QUALITY_RULE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.dataset}' AS dataset, '{r.name}' AS rule, '{r.action}' AS action, "
+    f"CAST(count_if({_violated(r.predicate)}) AS BIGINT) AS violations FROM ({_CLEAN_SQL[name]})"
+    for name, spec in SPECS.items()
+    for r in spec.rules
+)
+
+
+def _rejected_sql(name: str) -> str:
+    spec = SPECS[name]
+    drop = [r for r in spec.rules if r.action == "drop"]
+    names = ", ".join(f"CASE WHEN {_violated(r.predicate)} THEN '{r.name}' END" for r in drop)
+    keys = ", ".join(f"CAST({k} AS VARCHAR)" for k in spec.keys)
+    offset = "_kafka_offset" if "_kafka_offset" in spec.columns else "CAST(NULL AS BIGINT)"
+    return (
+        f"SELECT '{spec.dataset}' AS dataset, list_filter([{names}], lambda x: x IS NOT NULL) AS failed_rules, "
+        f"[{keys}] AS record_key, _ingestion_time, _source_file, {offset} AS _kafka_offset "
+        f"FROM ({_CLEAN_SQL[name]}) WHERE {' OR '.join(_violated(r.predicate) for r in drop)}"
+    )
+
+
+QUALITY_REJECTED_ROWS_SQL = "\nUNION ALL\n".join(_rejected_sql(name) for name in SPECS)
+
+ORDER_QUALITY_FLAG_COUNTS_SQL = silver.SILVER_CTES + """
+SELECT _quality_flag, count(*) AS orders, CAST(count_if(order_status = 'delivered') AS BIGINT) AS delivered_orders
+FROM silver_orders GROUP BY _quality_flag
+"""
+
+ORDER_STATUS_PROFILE_SQL = f"""
+SELECT order_status AS raw_status, lower(trim(order_status, ' ')) AS normalized_status, count(*) AS rows,
+       coalesce(lower(trim(order_status, ' ')) IN ({', '.join(repr(s) for s in ORDER_STATUSES)}), false) AS valid
+FROM ({silver.BRONZE_ORDERS_SQL}) GROUP BY order_status
+"""
+
+SILVER_ORDERS_PREVIEW_SQL = silver.SILVER_CTES + """
+SELECT * FROM silver_orders ORDER BY order_id LIMIT 10
+"""
+
+_EMAIL_VALID_SQL = (
+    "coalesce(regexp_full_match(customer_email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}\\n?'), false)"
+)
+
+CUSTOMER_EMAIL_CHECK_SQL = silver.SILVER_CTES + f"""
+SELECT customer_id, customer_email, {_EMAIL_VALID_SQL} AS email_valid FROM silver_customers
+"""
+
+INVALID_EMAIL_BY_STATE_SQL = silver.SILVER_CTES + f"""
+SELECT customer_state, count(*) AS customers, CAST(count_if(NOT {_EMAIL_VALID_SQL}) AS BIGINT) AS invalid_emails,
+       count_if(NOT {_EMAIL_VALID_SQL}) / count(*) AS invalid_share
+FROM silver_customers GROUP BY customer_state
+"""
+
+ORDER_EVENTS_DECODE_SQL = silver.ORDER_EVENTS_DECODED_SQL
