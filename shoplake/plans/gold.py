@@ -25,9 +25,18 @@ from shoplake.plans.silver import SILVER_CTES
 UNCATEGORIZED = "uncategorized"
 
 
+def cents(x: str | Column) -> Column:
+    """Round half up to two decimals.
+
+    The value is first rounded to nine decimals, so binary noise such as
+    257.72499999999997 for 1546.35 / 6 cannot flip a half cent.
+    """
+    return F.round(F.round(x, 9), 2)
+
+
 def money(c: str | Column) -> Column:
     """Sum rounded half up to two decimals."""
-    return F.round(F.sum(c), 2)
+    return cents(F.sum(c))
 
 
 def delivered_orders(orders: DataFrame, *columns: str) -> DataFrame:
@@ -96,7 +105,7 @@ def payment_breakdown(payments: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(
             F.count("order_id").alias("total_transactions"),
             money("payment_value").alias("total_value"),
-            F.round(F.sum("payment_value") / F.count("order_id"), 2).alias("avg_transaction_value"),
+            cents(F.sum("payment_value") / F.count("order_id")).alias("avg_transaction_value"),
         )
         .orderBy(F.desc_nulls_last("total_value"), F.asc_nulls_first("payment_type"))
     )

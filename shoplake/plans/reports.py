@@ -30,7 +30,7 @@ from shoplake.operators.keyed import latest_per_key
 from shoplake.plans import gold
 from shoplake.plans import sqltext as q
 from shoplake.plans.bronze import order_events
-from shoplake.plans.gold import CATEGORIZED_ITEMS_CTE, money
+from shoplake.plans.gold import CATEGORIZED_ITEMS_CTE, cents, money
 from shoplake.plans.silver import ORDER_EVENTS_DECODED_SQL, SILVER_CTES
 from shoplake.plans.stream_profile import (
     silver_customers,
@@ -39,6 +39,7 @@ from shoplake.plans.stream_profile import (
     silver_orders,
     silver_products,
 )
+from shoplake.sources.events import ORDER_FIELDS
 from shoplake.sources.feeds import landed_table
 
 SECONDS_PER_DAY = 86400.0
@@ -227,7 +228,7 @@ def top_products_by_revenue(spark: SparkSession, location: str, k: int = 10) ->
     # The window sees at most k rows.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "product_id", "product_category_name", "item_rows", F.round("revenue", 2).alias("revenue"),
+        "product_id", "product_category_name", "item_rows", cents("revenue").alias("revenue"),
     )
 
 
@@ -296,9 +297,9 @@ def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     joined = orders.join(items, "order_id", "inner").join(paid, "order_id", "inner")
     return joined.select(
         "order_id",
-        F.round("_items", 2).alias("items_total"),
-        F.round("_paid", 2).alias("paid_total"),
-        F.round(F.col("_paid") - F.col("_items"), 2).alias("difference"),
+        cents("_items").alias("items_total"),
+        cents("_paid").alias("paid_total"),
+        cents(F.col("_paid") - F.col("_items")).alias("difference"),
         (F.abs(F.col("_paid") - F.col("_items")) < 0.005).alias("matched"),
     )
 
@@ -345,8 +346,8 @@ def payment_installment_profile(spark: SparkSession, location: str) -> DataFrame
         .groupBy("payment_installments")
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("_sum"))
         .select(
-            "payment_installments", "payments", F.round("_sum", 2).alias("total_value"),
-            F.round(F.col("_sum") / F.col("payments"), 2).alias("avg_value"),
+            "payment_installments", "payments", cents("_sum").alias("total_value"),
+            cents(F.col("_sum") / F.col("payments")).alias("avg_value"),
         )
     )
 
@@ -526,3 +527,106 @@ WITH e AS (
 )
 SELECT from_status, to_status, count(*) AS transitions FROM e WHERE rn > 1 GROUP BY from_status, to_status
 """
+
+
+# -- raw feed profiles ----------------------------------------------------------
+
+RAW_FEEDS = (
+    "shop_orders", "order_lines", "order_payments", "shop_customers", "products", "sellers", "geolocation",
+    "order_reviews", "category_translation",
+)
+
+
+def _duplicate_counts(df: DataFrame, feed: str) -> DataFrame:
+    # Grouping on every column treats NULL as equal to NULL; the partial
+    # aggregation collapses repeats before the shuffle.
+    return (
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .select(
+            F.lit(feed).alias("feed"),
+            F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
+            "distinct_rows",
+            (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("distinct_rows")).cast("long").alias("duplicate_rows"),
+        )
+    )
+
+
+def raw_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
+    """Exactly repeated rows per landing feed, and repeated order payloads on the topic."""
+    parts = [_duplicate_counts(landed_table(spark, location, t), t) for t in RAW_FEEDS]
+    decoded = order_events(spark, location).select(*ORDER_FIELDS)
+    parts.append(_duplicate_counts(decoded, "order_events"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _orphans(rows: DataFrame, key: str, parents: DataFrame, parent_key: str, check: str) -> DataFrame:
+    hits = parents.select(F.col(parent_key).alias(key), F.lit(True).alias("_found")).distinct()
+    return (
+        rows.select(key)
+        .join(hits, key, "left")
+        .agg(
+            F.count_if(F.col("_found").isNull()).cast("long").alias("orphan_rows"),
+            F.count(F.lit(1)).alias("checked_rows"),
+        )
+        .select(F.lit(check).alias("check"), "orphan_rows", "checked_rows")
+    )
+
+
+def orphan_references(spark: SparkSession, location: str) -> DataFrame:
+    """References that point to no current row, per kind of reference."""
+    orders = silver_orders(spark, location)
+    items = silver_order_items(spark, location)
+    parts = [
+        _orphans(items, "order_id", orders, "order_id", "items_without_order"),
+        _orphans(items, "product_id", silver_products(spark, location), "product_id", "items_without_product"),
+        _orphans(orders, "customer_id", silver_customers(spark, location), "customer_id", "orders_without_customer"),
+        _orphans(silver_order_payments(spark, location), "order_id", orders, "order_id", "payments_without_order"),
+        _orphans(landed_table(spark, location, "order_reviews"), "order_id", orders, "order_id", "reviews_without_order"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _dup_sql(source: str, feed: str) -> str:
+    return (
+        f"SELECT '{feed}' AS feed, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows, count(*) AS distinct_rows, "
+        f"CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS duplicate_rows "
+        f"FROM (SELECT COLUMNS(*), count(*) AS n FROM {source} GROUP BY ALL)"
+    )
+
+
+RAW_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    [_dup_sql(t, t) for t in RAW_FEEDS]
+    + [_dup_sql(
+        f"(SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, "
+        f"order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date "
+        f"FROM ({ORDER_EVENTS_DECODED_SQL}))",
+        "order_events",
+    )]
+)
+
+
+def _orphan_sql(rows: str, key: str, parents: str, check: str) -> str:
+    return (
+        f"SELECT '{check}' AS \"check\", CAST(count_if(p.{key} IS NULL) AS BIGINT) AS orphan_rows, "
+        f"count(*) AS checked_rows FROM {rows} r "
+        f"LEFT JOIN (SELECT DISTINCT {key} FROM {parents}) p ON r.{key} = p.{key}"
+    )
+
+
+ORPHAN_REFERENCES_SQL = SILVER_CTES + "\n" + "\nUNION ALL\n".join(
+    [
+        _orphan_sql("silver_order_items", "order_id", "silver_orders", "items_without_order"),
+        _orphan_sql("silver_order_items", "product_id", "silver_products", "items_without_product"),
+        _orphan_sql("silver_orders", "customer_id", "silver_customers", "orders_without_customer"),
+        _orphan_sql("silver_order_payments", "order_id", "silver_orders", "payments_without_order"),
+        _orphan_sql("order_reviews", "order_id", "silver_orders", "reviews_without_order"),
+    ]
+)
