@@ -7,7 +7,7 @@ folder of landed tables and returns a lazy DataFrame.
 
 Scale notes: every aggregation is a hash or sort aggregate with a partial
 (map-side) step, so a hot group (one product, one zip prefix) is reduced
-before the shuffle.  Approximate counts use HyperLogLog++ sketches and
+before the shuffle.  Approximate counts use HyperLogLog sketches and
 quantiles use Greenwald-Khanna summaries, both merged across partitions, so
 no group is ever collected into one task.  Only top-k reports use a limit.
 """
@@ -66,11 +66,21 @@ def distinct_orders_by_category(spark: SparkSession, location: str) -> DataFrame
     )
 
 
-def approx_distinct_orders_by_category(spark: SparkSession, location: str, rsd: float = 0.003) -> DataFrame:
-    """Item rows and a HyperLogLog++ estimate of distinct orders per category."""
+def approx_distinct(c: str, lg_k: int = 14) -> Column:
+    """Distinct-count estimate from a mergeable HyperLogLog sketch.
+
+    The sketch keeps exact hash coupons while a group is small and switches
+    to 2^lg_k registers (about 0.8% relative error at 14) when it grows, so
+    tiny groups are counted exactly and the buffer stays bounded.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def approx_distinct_orders_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """Item rows and a sketch estimate of distinct orders per category."""
     return categorized_items(spark, location).groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("item_rows"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_distinct_orders"),
+        approx_distinct("order_id").alias("approx_distinct_orders"),
     )
 
 
@@ -80,11 +90,11 @@ def _delivered_orders_with_customers(spark: SparkSession, location: str, *column
     return orders.join(customers, "customer_id", "inner")
 
 
-def approx_distinct_customers_by_state(spark: SparkSession, location: str, rsd: float = 0.003) -> DataFrame:
+def approx_distinct_customers_by_state(spark: SparkSession, location: str) -> DataFrame:
     """Delivered orders and an estimate of distinct buying persons per customer state."""
     return _delivered_orders_with_customers(spark, location).groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("approx_persons"),
+        approx_distinct("customer_unique_id").alias("approx_persons"),
     )
 
 
