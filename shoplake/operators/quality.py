@@ -88,7 +88,11 @@ def keep_condition(rules: Sequence[Rule], dataset: str = "dataset") -> Column:
     )
     # One CASE expression, so the optimizer cannot evaluate a drop predicate
     # first and skip the fail check for rows that would be dropped anyway.
-    return F.when(_any([r.violated() for r in fail]), F.raise_error(message)).otherwise(keep)
+    # The non-deterministic conjunct (always true) stops predicates of later
+    # steps, such as a join's inferred "key IS NOT NULL", from being pushed
+    # below this filter: every row reaches the check.
+    gate = F.when(_any([r.violated() for r in fail]), F.raise_error(message)).otherwise(keep)
+    return gate & (F.spark_partition_id() >= 0)
 
 
 def enforce(df: DataFrame, rules: Sequence[Rule], dataset: str = "dataset") -> DataFrame:

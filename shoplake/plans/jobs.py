@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.keyed import upsert
 from shoplake.plans import batch_profile as bp
 from shoplake.sources.feeds import FEEDS, landed_table, read_landing_csv, to_bronze
+from shoplake.session import run_all
 from shoplake.sources.tables import TableStore, new_run_root
 
 GOLD_TABLES = ("revenue_by_category", "revenue_by_region", "monthly_trends", "payment_breakdown")
@@ -56,7 +57,7 @@ def ingest_landed(
     ``landed_from`` / ``landed_until`` (inclusive / exclusive instants) restrict
     the load to files that arrived in that window, as a daily ingest does.
     """
-    for name in feeds:
+    def load(name: str) -> None:
         landed = landed_table(store.spark, location, FEEDS[name].table)
         if landed_from is not None:
             landed = landed.filter(F.col("landed_at") >= F.lit(landed_from).cast("timestamp"))
@@ -64,6 +65,8 @@ def ingest_landed(
             landed = landed.filter(F.col("landed_at") < F.lit(landed_until).cast("timestamp"))
         store.append("bronze", name, to_bronze(landed))
 
+    run_all([lambda n=n: load(n) for n in feeds])
+
 
 def ingest_landing_dir(store: TableStore, directory: str, feeds: Iterable[str] = tuple(FEEDS),
                        clock: Column | None = None) -> None:
@@ -73,8 +76,8 @@ def ingest_landing_dir(store: TableStore, directory: str, feeds: Iterable[str] =
 
 
 def run_batch_silver(store: TableStore, tables: Iterable[str] = tuple(bp.SPECS), clock: Column | None = None) -> None:
-    """Rebuild each silver source from all of bronze and merge it into silver."""
-    for table in tables:
+    """Rebuild each silver source from all of bronze and merge it into silver (tables concurrently)."""
+    def merge(table: str) -> None:
         spec = bp.SPECS[table]
         source = bp.silver_source(spec, store.read_appended("bronze", spec.bronze), clock)
         if store.exists("silver", table):
@@ -83,12 +86,13 @@ def run_batch_silver(store: TableStore, tables: Iterable[str] = tuple(bp.SPECS),
             merged = source
         store.write_version("silver", table, merged)
 
+    run_all([lambda t=t: merge(t) for t in tables])
+
 
 def run_batch_gold(store: TableStore, clock: Column | None = None) -> None:
     """Overwrite the four gold reports from the current silver tables."""
     silver = {t: store.read("silver", t) for t in bp.SPECS}
-    for name, report in bp.gold_reports(silver, clock).items():
-        store.overwrite("gold", name, report)
+    run_all([lambda n=n, r=r: store.overwrite("gold", n, r) for n, r in bp.gold_reports(silver, clock).items()])
 
 
 def run_daily(store: TableStore, location: str) -> None:

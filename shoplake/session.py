@@ -29,3 +29,22 @@ def build_session(
     for key, value in {**DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def run_all(tasks, max_workers: int = 8) -> None:
+    """Run independent Spark jobs concurrently from driver threads; re-raise the first failure.
+
+    Small tables finish while large ones still run, so the cluster stays busy.
+    Every task runs to its end before an error is raised, so no job is left
+    half submitted.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]

@@ -67,15 +67,15 @@ def topic_flow(spark: SparkSession, landing_dir: str | None = None,
     return events_as_bronze_orders(decode_order_events(records))
 
 
-def run_flow(store: TableStore, table: str, flow: str, stream: DataFrame, once: bool = False) -> None:
-    """Append what has arrived to ``table``'s ``flow`` directory, then stop.
+def start_flow(store: TableStore, table: str, flow: str, stream: DataFrame, once: bool = False):
+    """Start appending what has arrived to ``table``'s ``flow`` directory; returns a finisher.
 
     A ``once`` flow records that it is done and is skipped by later runs, so
     a historical backfill is loaded exactly once next to a live flow.
     """
     done = f"{store.flow_path('bronze', table, flow)}/_once_done"
     if once and path_exists(store.spark, done):
-        return
+        return lambda: None
     query = (
         stream.writeStream.format("parquet")
         .outputMode("append")
@@ -83,17 +83,35 @@ def run_flow(store: TableStore, table: str, flow: str, stream: DataFrame, once:
         .trigger(availableNow=True)
         .start(store.flow_path("bronze", table, flow))
     )
-    query.awaitTermination()
-    if once:
-        touch(store.spark, done)
+
+    def finish() -> None:
+        query.awaitTermination()
+        if once:
+            touch(store.spark, done)
+
+    return finish
+
+
+def run_flow(store: TableStore, table: str, flow: str, stream: DataFrame, once: bool = False) -> None:
+    """Append what has arrived to one flow, then stop."""
+    start_flow(store, table, flow, stream, once)()
 
 
 def run_bronze(store: TableStore, landing_dir: str, names=tuple(BRONZE_TABLES), kafka_options=None,
                csv: bool = False, history_once: bool = False) -> None:
-    """One triggered run of every bronze flow of the stream profile."""
+    """One triggered run of every bronze flow of the stream profile; the flows run concurrently."""
     spark = store.spark
+    finishers = []
     for name in names:
         files = csv_file_flow(spark, landing_dir, name) if csv else landed_file_flow(spark, landing_dir, name)
-        run_flow(store, BRONZE_TABLES[name], "files", files, once=history_once and name == "orders")
+        finishers.append(start_flow(store, BRONZE_TABLES[name], "files", files, once=history_once and name == "orders"))
         if name == "orders":
-            run_flow(store, BRONZE_TABLES[name], "events", topic_flow(spark, landing_dir, kafka_options))
+            finishers.append(start_flow(store, BRONZE_TABLES[name], "events", topic_flow(spark, landing_dir, kafka_options)))
+    errors = []
+    for finish in finishers:
+        try:
+            finish()
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]

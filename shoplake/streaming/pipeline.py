@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplake.plans import gold
 from shoplake.plans.bronze import BRONZE_ORDER_COLUMNS
 from shoplake.sources.feeds import FEEDS, LINEAGE
+from shoplake.session import run_all
 from shoplake.sources.tables import TableStore, new_run_root
 from shoplake.streaming.bronze import BRONZE_TABLES, run_bronze, run_flow, topic_flow
 from shoplake.streaming.silver import SILVER_TABLES, run_silver
@@ -50,8 +51,7 @@ class StreamPipeline:
             "gold_monthly_trends": gold.monthly_trends(items, orders),
             "gold_payment_breakdown": gold.payment_breakdown(self.silver("order_payments"), orders),
         }
-        for name, report in reports.items():
-            self.store.overwrite("gold", name, report)
+        run_all([lambda n=n, r=r: self.store.overwrite("gold", n, r) for n, r in reports.items()])
 
     def run(self) -> None:
         """One triggered run: bronze, then silver, then gold."""

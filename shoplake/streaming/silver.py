@@ -7,7 +7,8 @@ fails again until the input is fixed).  Otherwise the batch's best row per
 key competes with the stored winner under the dataset's ranking, and the
 result is committed as a new silver version named by the batch id, so a
 replayed batch is not applied twice.  Violation counts and dropped rows are
-appended to quality tables.  The target table itself is the state: no
+appended to per-dataset quality tables (one directory per
+writer, since concurrent appends to one directory would collide).  The target table itself is the state: no
 streaming state store grows with the number of keys.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.keyed import apply_changes, latest_per_key
 from shoplake.operators.quality import enforce, raise_on_failures, rejected_rows, violation_counts
 from shoplake.plans.silver import SPECS, SilverSpec, cleaned
+from shoplake.session import run_all
 from shoplake.sources.tables import TableStore
 from shoplake.streaming.bronze import BRONZE_TABLES
 
@@ -52,9 +54,9 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
         winners = latest_per_key(enforce(clean, spec.rules, spec.dataset), spec.keys, spec.ranking)
         if store.exists("silver", table):
             winners = apply_changes(store.read("silver", table), winners, spec.keys, spec.ranking)
-        store.append("quality", "rule_counts", counts)
+        store.append("quality", f"{spec.dataset}_rule_counts", counts)
         store.append(
-            "quality", "rejected_rows",
+            "quality", f"{spec.dataset}_rejected_rows",
             rejected_rows(clean, spec.rules, spec.dataset).select(
                 "dataset", "failed_rules", F.to_json(F.struct(*spec.keys)).alias("record_key"),
                 *[c for c in ("_ingestion_time", "_source_file", "_kafka_offset") if c in spec.columns],
@@ -65,15 +67,26 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
         batch.unpersist()
 
 
+def run_change_flow(store: TableStore, name: str) -> None:
+    """One triggered run of the change flow of one silver table."""
+    spec, table = SPECS[name], SILVER_TABLES[name]
+    query = (
+        bronze_stream(store, BRONZE_TABLES[name])
+        .writeStream.foreachBatch(lambda df, bid: apply_batch(store, spec, table, df, bid))
+        .option("checkpointLocation", store.checkpoint("silver", table))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_silver(store: TableStore, names=tuple(SPECS)) -> None:
-    """One triggered run of every silver change flow; stops at the first failing dataset."""
-    for name in names:
-        spec, table = SPECS[name], SILVER_TABLES[name]
-        query = (
-            bronze_stream(store, BRONZE_TABLES[name])
-            .writeStream.foreachBatch(lambda df, bid, s=spec, t=table: apply_batch(store, s, t, df, bid))
-            .option("checkpointLocation", store.checkpoint("silver", table))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+    """One triggered run of every silver change flow.
+
+    Datasets with fail rules run first, so a failure stops the run before
+    any other silver table changes; the rest run concurrently.
+    """
+    gated = [n for n in names if any(r.action == "fail" for r in SPECS[n].rules)]
+    for name in gated:
+        run_change_flow(store, name)
+    run_all([lambda n=n: run_change_flow(store, n) for n in names if n not in gated])
