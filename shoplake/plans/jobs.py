@@ -269,3 +269,46 @@ def bronze_file_audit(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("table_name", "_source_file")
         .agg(F.max("_ingestion_time").alias("landed_at"), F.count(F.lit(1)).alias("rows"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the table counts the jobs report.
+
+_FEED_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {feed.table}" for name, feed in FEEDS.items()
+)
+
+BATCH_INGEST_BRONZE_SQL = _FEED_COUNTS
+
+BATCH_INGEST_RERUN_SQL = f"""
+SELECT table_name, row_count AS rows_after_first, 2 * row_count AS rows_after_second FROM ({_FEED_COUNTS})
+"""
+
+BRONZE_FILE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, landing_file AS _source_file, max(landed_at) AS landed_at, count(*) AS rows "
+    f"FROM {feed.table} GROUP BY landing_file"
+    for name, feed in FEEDS.items()
+)
+
+_GOLD_BODIES = {
+    "revenue_by_category": bp.BATCH_GOLD_REVENUE_BY_CATEGORY_SQL,
+    "revenue_by_region": bp.BATCH_GOLD_REVENUE_BY_REGION_SQL,
+    "monthly_trends": bp.BATCH_GOLD_MONTHLY_TRENDS_SQL,
+    "payment_breakdown": bp.BATCH_GOLD_PAYMENT_BREAKDOWN_SQL,
+}
+_SILVER_VIEWS = {
+    "orders": "silver_orders", "orders_items": "silver_order_items", "orders_payments": "silver_order_payments",
+    "customers": "silver_customers", "products": "silver_products",
+}
+
+BATCH_DAILY_RUN_SQL = bp.BATCH_SILVER_CTES + "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, table_name, row_count FROM ({_FEED_COUNTS})"]
+    + [f"SELECT 'silver', '{t}', count(*) FROM {v}" for t, v in _SILVER_VIEWS.items()]
+    + [f"SELECT 'gold', '{t}', count(*) FROM ({sql[len(bp.BATCH_SILVER_CTES):]})" for t, sql in _GOLD_BODIES.items()]
+)
+
+BATCH_DAILY_RERUN_SQL = f"""
+SELECT layer, table_name, row_count AS rows_after_first,
+       CASE WHEN layer = 'bronze' THEN 2 * row_count ELSE row_count END AS rows_after_second
+FROM ({BATCH_DAILY_RUN_SQL})
+"""

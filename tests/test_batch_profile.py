@@ -67,3 +67,16 @@ def test_ingest_counts_and_file_audit(spark, sf001):
     audit = jobs.bronze_file_audit(spark, sf001)
     per_table = {r[0]: r[1] for r in audit.groupBy("table_name").sum("rows").collect()}
     assert per_table == counts
+
+
+COUNTS = [
+    (jobs.batch_ingest_bronze, jobs.BATCH_INGEST_BRONZE_SQL),
+    (jobs.batch_ingest_rerun, jobs.BATCH_INGEST_RERUN_SQL),
+    (jobs.bronze_file_audit, jobs.BRONZE_FILE_AUDIT_SQL),
+    (jobs.batch_daily_run, jobs.BATCH_DAILY_RUN_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", COUNTS, ids=[c[0].__name__ for c in COUNTS])
+def test_job_counts_match_reference_sql(spark, sf001, fn, sql):
+    assert_same_rows(fn(spark, sf001), duck_connect(sf001), sql)
