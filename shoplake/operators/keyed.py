@@ -44,17 +44,21 @@ def first_per_key(df: DataFrame, keys: Sequence[str], ranking: Sequence[str] = (
     return _winner(df, keys, ranking, descending=False)
 
 
+def anti_join_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``rows`` whose key (null-safe) does not occur in ``other``."""
+    r = rows.alias("_r")
+    o = other.select(*keys).alias("_o")
+    cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_o.{k}")) for k in keys]
+    return r.join(o, on=cond, how="left_anti").select(*[F.col(f"_r.{c}") for c in rows.columns])
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``source`` (one row per key) into ``target``; the source row wins.
 
     Keys are compared with null-safe equality, so re-merging rows whose key
     holds NULL replaces them instead of inserting them again.
     """
-    t = target.alias("_t")
-    s = source.select(*keys).alias("_s")
-    cond = [F.col(f"_t.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys]
-    kept = t.join(s, on=cond, how="left_anti").select(*[F.col(f"_t.{c}") for c in target.columns])
-    return kept.unionByName(source, allowMissingColumns=True)
+    return anti_join_keys(target, source, keys).unionByName(source, allowMissingColumns=True)
 
 
 def apply_changes(

@@ -21,7 +21,7 @@ from shoplake.sources.feeds import FEEDS, LINEAGE
 from shoplake.session import run_all
 from shoplake.sources.tables import TableStore, new_run_root
 from shoplake.streaming.bronze import BRONZE_TABLES, run_bronze, run_flow, topic_flow
-from shoplake.streaming.silver import SILVER_TABLES, run_silver
+from shoplake.streaming.silver import SILVER_TABLES, first_seen_rows, run_change_flow, run_silver
 
 GOLD_TABLES = ("gold_revenue_by_category", "gold_revenue_by_region", "gold_monthly_trends", "gold_payment_breakdown")
 
@@ -40,6 +40,14 @@ class StreamPipeline:
     def run_silver(self, names=tuple(SILVER_TABLES)) -> None:
         run_silver(self.store, names)
 
+    def run_silver_first_seen(self, names=("orders", "order_items")) -> None:
+        """Change flows that keep the first-arrived row per key across runs, then apply the rules."""
+        for name in names:
+            run_change_flow(self.store, name, first_seen=True)
+
+    def silver_first_seen(self, name: str) -> DataFrame:
+        return first_seen_rows(self.store, name)
+
     def silver(self, name: str) -> DataFrame:
         return self.store.read("silver", SILVER_TABLES[name])
 

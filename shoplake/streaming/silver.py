@@ -19,8 +19,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.keyed import apply_changes, latest_per_key
-from shoplake.operators.quality import enforce, raise_on_failures, rejected_rows, violation_counts
+from shoplake.operators.keyed import anti_join_keys, apply_changes, first_per_key, latest_per_key
+from shoplake.operators.quality import (
+    enforce,
+    keep_condition,
+    raise_on_failures,
+    rejected_rows,
+    violation_counts,
+)
 from shoplake.plans.silver import SPECS, SilverSpec, cleaned
 from shoplake.session import run_all
 from shoplake.sources.tables import TableStore
@@ -67,12 +73,53 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
         batch.unpersist()
 
 
-def run_change_flow(store: TableStore, name: str) -> None:
+KEPT = "_kept"
+
+
+def apply_first_seen_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFrame, batch_id: int) -> None:
+    """Keep the first-arrived row of every key never seen before, then apply the rules to it.
+
+    The stored table holds the first row of every seen key with a flag
+    telling whether the rules kept it, so a key whose first row was dropped
+    stays absent for good and later rows of a seen key are discarded.
+    """
+    if batch_id in store.versions("silver", table):
+        return
+    batch = batch.persist()
+    try:
+        arrival = [c for c in ("_ingestion_time", "_kafka_offset") if c in spec.columns]
+        first = first_per_key(cleaned(spec, batch), spec.keys, arrival)
+        stored = store.read("silver", table) if store.exists("silver", table) else None
+        if stored is not None:
+            first = anti_join_keys(first, stored, spec.keys)
+        first = first.persist()
+        counts = violation_counts(first, spec.rules, spec.dataset).collect()
+        raise_on_failures([(r.dataset, r.rule, r.action, r.violations) for r in counts])
+        flagged = first.withColumn(KEPT, keep_condition(spec.rules, spec.dataset))
+        merged = flagged if stored is None else stored.unionByName(flagged)
+        store.write_version("silver", table, merged, version=batch_id)
+        first.unpersist()
+    finally:
+        batch.unpersist()
+
+
+def first_seen_rows(store: TableStore, name: str) -> DataFrame:
+    """Current content of a first-seen silver table: first rows the rules kept."""
+    return store.read("silver", first_seen_table(name)).filter(F.col(KEPT)).drop(KEPT)
+
+
+def first_seen_table(name: str) -> str:
+    return f"{SILVER_TABLES[name]}_first_seen"
+
+
+def run_change_flow(store: TableStore, name: str, first_seen: bool = False) -> None:
     """One triggered run of the change flow of one silver table."""
-    spec, table = SPECS[name], SILVER_TABLES[name]
+    spec = SPECS[name]
+    table = first_seen_table(name) if first_seen else SILVER_TABLES[name]
+    apply = apply_first_seen_batch if first_seen else apply_batch
     query = (
         bronze_stream(store, BRONZE_TABLES[name])
-        .writeStream.foreachBatch(lambda df, bid: apply_batch(store, spec, table, df, bid))
+        .writeStream.foreachBatch(lambda df, bid: apply(store, spec, table, df, bid))
         .option("checkpointLocation", store.checkpoint("silver", table))
         .trigger(availableNow=True)
         .start()

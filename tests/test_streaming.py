@@ -93,3 +93,34 @@ def test_kafka_options_are_secured_and_start_earliest():
     assert options["failOnDataLoss"] == "false"
     assert options["kafka.security.protocol"] == "SASL_SSL"
     assert 'username="user"' in options["kafka.sasl.jaas.config"]
+
+
+def test_first_seen_flow_keeps_first_rows_across_runs(spark, sf001):
+    from shoplake.plans import stream_profile
+
+    # Two arrivals split at the middle of the order files' arrival range.
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    bounds = orders.selectExpr("min(landed_at) AS lo", "max(landed_at) AS hi").first()
+    cut = bounds.lo + (bounds.hi - bounds.lo) / 2
+    landing = tempfile.mkdtemp(prefix="run-")
+    staging = tempfile.mkdtemp(prefix="run-")
+
+    def stage(df, name):
+        out = os.path.join(staging, name)
+        df.coalesce(1).write.parquet(out)
+        return os.path.join(out, [f for f in os.listdir(out) if f.endswith(".parquet")][0])
+
+    p1 = stage(orders.filter(orders.landed_at < cut), "p1")
+    p2 = stage(orders.filter(orders.landed_at >= cut), "p2")
+    os.rename(stage(spark.read.parquet(f"{sf001}/order_events.parquet"), "ev"),
+              os.path.join(landing, "p1_order_events.parquet"))
+    os.rename(p1, os.path.join(landing, "p1_shop_orders.parquet"))
+    pipeline = StreamPipeline(spark, new_run_root(spark, "test-first-seen"), landing)
+    pipeline.run_bronze(["orders"])
+    pipeline.run_silver_first_seen(["orders"])
+    os.rename(p2, os.path.join(landing, "p2_shop_orders.parquet"))
+    pipeline.run_bronze(["orders"])
+    pipeline.run_silver_first_seen(["orders"])
+    got = normalized_rows(pipeline.silver_first_seen("orders").collect())
+    want = normalized_rows(stream_profile.silver_orders_first_seen(spark, sf001).collect())
+    assert got == want
