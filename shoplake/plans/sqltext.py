@@ -1,7 +1,7 @@
 """Small builders for the DuckDB reference SQL that tests compare queries with.
 
 They spell the same parsing rules as :mod:`shoplake.functions.text` in DuckDB's
-dialect, so a reference query reads like the contract of its Spark job.
+dialect, so a reference query states plainly what its Spark job returns.
 """
 
 from __future__ import annotations
