@@ -640,3 +640,40 @@ ORPHAN_REFERENCES_SQL = SILVER_CTES + "\n" + "\nUNION ALL\n".join(
         _orphan_sql("order_reviews", "order_id", "silver_orders", "reviews_without_order"),
     ]
 )
+
+
+# -- review service levels -------------------------------------------------------
+
+def _valid_reviews(spark: SparkSession, location: str) -> DataFrame:
+    return (
+        landed_table(spark, location, "order_reviews")
+        .select(
+            "review_id", "order_id", parse_int("review_score").alias("review_score"),
+            parse_utc_timestamp("review_creation_date").alias("created"),
+            parse_utc_timestamp("review_answer_timestamp").alias("answered"),
+        )
+        .filter(F.col("review_score").between(1, 5))
+        .distinct()
+    )
+
+
+def review_response_times(spark: SparkSession, location: str) -> DataFrame:
+    """Per review score: distinct reviews, how many were answered, and mean hours to the answer."""
+    hours = _seconds_between("answered", "created") / 3600.0
+    return _valid_reviews(spark, location).groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(hours).alias("answered"),
+        F.avg(hours).alias("avg_hours_to_answer"),
+    )
+
+
+REVIEW_RESPONSE_TIMES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT review_id, order_id, {q.int_('review_score')} AS review_score,
+         {q.ts('review_creation_date')} AS created, {q.ts('review_answer_timestamp')} AS answered
+  FROM order_reviews
+)
+SELECT review_score, count(*) AS reviews, count((epoch_us(answered) - epoch_us(created))) AS answered,
+       avg((epoch_us(answered) - epoch_us(created)) / 1e6 / 3600.0) AS avg_hours_to_answer
+FROM r WHERE review_score BETWEEN 1 AND 5 GROUP BY review_score
+"""

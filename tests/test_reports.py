@@ -34,6 +34,9 @@ CASES = [
     (reports.geolocation_zip_centroids, reports.GEOLOCATION_ZIP_CENTROIDS_SQL),
     (reports.payment_installment_profile, reports.PAYMENT_INSTALLMENT_PROFILE_SQL),
     (reports.order_status_transitions, reports.ORDER_STATUS_TRANSITIONS_SQL),
+    (reports.raw_duplicate_report, reports.RAW_DUPLICATE_REPORT_SQL),
+    (reports.orphan_references, reports.ORPHAN_REFERENCES_SQL),
+    (reports.review_response_times, reports.REVIEW_RESPONSE_TIMES_SQL),
 ]
 
 
