@@ -64,7 +64,7 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
         store.append(
             "quality", f"{spec.dataset}_rejected_rows",
             rejected_rows(clean, spec.rules, spec.dataset).select(
-                "dataset", "failed_rules", F.to_json(F.struct(*spec.keys)).alias("record_key"),
+                "dataset", "failed_rules", F.array(*[F.col(k).cast("string") for k in spec.keys]).alias("record_key"),
                 *[c for c in ("_ingestion_time", "_source_file", "_kafka_offset") if c in spec.columns],
             ),
         )
