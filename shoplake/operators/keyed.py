@@ -61,9 +61,25 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return anti_join_keys(target, source, keys).unionByName(source, allowMissingColumns=True)
 
 
+def semi_join_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``rows`` whose key (null-safe) occurs in ``other``."""
+    r = rows.alias("_r")
+    o = other.select(*keys).alias("_o")
+    cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_o.{k}")) for k in keys]
+    return r.join(o, on=cond, how="left_semi").select(*[F.col(f"_r.{c}") for c in rows.columns])
+
+
 def apply_changes(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], ranking: Sequence[str]
 ) -> DataFrame:
-    """Sequenced upsert: per key the highest-ranked of stored and new rows survives."""
-    both = target.unionByName(changes.select(*target.columns), allowMissingColumns=False)
-    return latest_per_key(both, keys, ranking)
+    """Sequenced upsert: per key the highest-ranked of stored and new rows survives.
+
+    Only stored rows whose key occurs in ``changes`` are ranked again; the
+    rest pass through.  Both splits join the target with the keys of the
+    changes, which Spark broadcasts when they are small (one micro-batch), so
+    the stored table is scanned but neither shuffled nor sorted.
+    """
+    changes = changes.select(*target.columns)
+    untouched = anti_join_keys(target, changes, keys)
+    touched = semi_join_keys(target, changes, keys)
+    return untouched.unionByName(latest_per_key(touched.unionByName(changes), keys, ranking))
