@@ -52,6 +52,21 @@ def anti_join_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return r.join(o, on=cond, how="left_anti").select(*[F.col(f"_r.{c}") for c in rows.columns])
 
 
+def left_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined to ``lookup`` on ``key``; rows with a NULL key bypass the join.
+
+    A NULL key never matches, yet in a shuffled join all NULL-key rows land in
+    one partition; routing them around the join keeps a large NULL group from
+    becoming one oversized task.  ``lookup`` must hold one row per key.
+    """
+    extra = [c for c in lookup.columns if c != key]
+    known = rows.filter(F.col(key).isNotNull()).join(lookup, key, "left")
+    unknown = rows.filter(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra]
+    )
+    return known.unionByName(unknown)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``source`` (one row per key) into ``target``; the source row wins.
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import utc_month, utc_year
+from shoplake.operators.keyed import left_lookup
 from shoplake.plans import sqltext as q
 from shoplake.plans.silver import SILVER_CTES
 
@@ -50,11 +51,12 @@ def delivered_items(items: DataFrame, orders: DataFrame, *order_columns: str) ->
 
 def with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's category; unknown products and NULL categories become ``uncategorized``."""
-    return items.join(
-        products.select("product_id", F.col("product_category_name").alias("_category")),
-        "product_id",
-        "left",
-    ).withColumn("product_category_name", F.coalesce("_category", F.lit(UNCATEGORIZED))).drop("_category")
+    lookup = products.select("product_id", F.col("product_category_name").alias("_category"))
+    return (
+        left_lookup(items, lookup, "product_id")
+        .withColumn("product_category_name", F.coalesce("_category", F.lit(UNCATEGORIZED)))
+        .drop("_category")
+    )
 
 
 def categorized_delivered_items(items: DataFrame, orders: DataFrame, products: DataFrame,

@@ -26,7 +26,7 @@ from shoplake.functions.text import (
     utc_month,
     utc_year,
 )
-from shoplake.operators.keyed import latest_per_key
+from shoplake.operators.keyed import latest_per_key, left_lookup
 from shoplake.plans import gold
 from shoplake.plans import sqltext as q
 from shoplake.plans.bronze import order_events
@@ -168,7 +168,7 @@ def seller_states(spark: SparkSession, location: str) -> DataFrame:
 def revenue_by_seller(spark: SparkSession, location: str) -> DataFrame:
     """Delivered item rows, orders, revenue and freight per seller with the seller's state."""
     items = gold.delivered_items(silver_order_items(spark, location), silver_orders(spark, location))
-    return (
+    per_seller = (
         items.groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("item_rows"),
@@ -176,8 +176,9 @@ def revenue_by_seller(spark: SparkSession, location: str) -> DataFrame:
             money("price").alias("revenue"),
             money("freight_value").alias("freight"),
         )
-        .join(seller_states(spark, location), "seller_id", "left")
-        .select("seller_id", "seller_state", "item_rows", "distinct_orders", "revenue", "freight")
+    )
+    return left_lookup(per_seller, seller_states(spark, location), "seller_id").select(
+        "seller_id", "seller_state", "item_rows", "distinct_orders", "revenue", "freight"
     )
 
 
@@ -186,8 +187,7 @@ def seller_to_customer_state_flows(spark: SparkSession, location: str) -> DataFr
     items = gold.delivered_items(silver_order_items(spark, location), silver_orders(spark, location), "customer_id")
     customers = silver_customers(spark, location).select("customer_id", "customer_state")
     return (
-        items.join(customers, "customer_id", "inner")
-        .join(seller_states(spark, location), "seller_id", "left")
+        left_lookup(items.join(customers, "customer_id", "inner"), seller_states(spark, location), "seller_id")
         .groupBy("seller_state", "customer_state")
         .agg(F.count(F.lit(1)).alias("item_rows"), money("price").alias("revenue"))
     )
@@ -577,8 +577,7 @@ def raw_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
 def _orphans(rows: DataFrame, key: str, parents: DataFrame, parent_key: str, check: str) -> DataFrame:
     hits = parents.select(F.col(parent_key).alias(key), F.lit(True).alias("_found")).distinct()
     return (
-        rows.select(key)
-        .join(hits, key, "left")
+        left_lookup(rows.select(key), hits, key)
         .agg(
             F.count_if(F.col("_found").isNull()).cast("long").alias("orphan_rows"),
             F.count(F.lit(1)).alias("checked_rows"),
