@@ -142,6 +142,6 @@ def test_left_lookup_matches_left_join_and_bypasses_null_keys(spark):
 
     rows = spark.createDataFrame([("a", 1), (None, 2), ("b", 3), (None, 4)], "k string, v int")
     lookup = spark.createDataFrame([("a", "A"), (None, "N")], "k string, name string")
-    got = sorted(tuple(r) for r in left_lookup(rows, lookup, "k").select("k", "v", "name").collect())
-    want = sorted(tuple(r) for r in rows.join(lookup, "k", "left").select("k", "v", "name").collect())
+    got = [tuple(r) for r in left_lookup(rows, lookup, "k").select("k", "v", "name").collect()]
+    want = [tuple(r) for r in rows.join(lookup, "k", "left").select("k", "v", "name").collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
