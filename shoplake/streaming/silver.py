@@ -51,16 +51,20 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
     """Check one micro-batch, then merge its winners into the silver table."""
     if batch_id in store.versions("silver", table):
         return
-    batch = batch.persist()
+    clean = cleaned(spec, batch).persist()
     try:
-        clean = cleaned(spec, batch)
-        counts = violation_counts(clean, spec.rules, spec.dataset).withColumn("batch_id", F.lit(batch_id))
-        collected = [(r.dataset, r.rule, r.action, r.violations) for r in counts.collect()]
+        collected = [(r.dataset, r.rule, r.action, r.violations)
+                     for r in violation_counts(clean, spec.rules, spec.dataset).collect()]
         raise_on_failures(collected)
         winners = latest_per_key(enforce(clean, spec.rules, spec.dataset), spec.keys, spec.ranking)
         if store.exists("silver", table):
             winners = apply_changes(store.read("silver", table), winners, spec.keys, spec.ranking)
-        store.append("quality", f"{spec.dataset}_rule_counts", counts)
+        spark = store.spark
+        counts = spark.createDataFrame(
+            [(*row, batch_id) for row in collected],
+            "dataset string, rule string, action string, violations bigint, batch_id bigint",
+        )
+        store.append("quality", f"{spec.dataset}_rule_counts", counts.coalesce(1))
         store.append(
             "quality", f"{spec.dataset}_rejected_rows",
             rejected_rows(clean, spec.rules, spec.dataset).select(
@@ -70,7 +74,7 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
         )
         store.write_version("silver", table, winners, version=batch_id)
     finally:
-        batch.unpersist()
+        clean.unpersist()
 
 
 KEPT = "_kept"
