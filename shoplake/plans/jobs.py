@@ -92,7 +92,9 @@ def run_batch_silver(store: TableStore, tables: Iterable[str] = tuple(bp.SPECS),
 def run_batch_gold(store: TableStore, clock: Column | None = None) -> None:
     """Overwrite the four gold reports from the current silver tables."""
     silver = {t: store.read("silver", t) for t in bp.SPECS}
-    run_all([lambda n=n, r=r: store.overwrite("gold", n, r) for n, r in bp.gold_reports(silver, clock).items()])
+    # A report has one row per category, state, month or payment type: one file each.
+    run_all([lambda n=n, r=r: store.overwrite("gold", n, r.coalesce(1))
+             for n, r in bp.gold_reports(silver, clock).items()])
 
 
 def run_daily(store: TableStore, location: str) -> None:

@@ -59,7 +59,8 @@ class StreamPipeline:
             "gold_monthly_trends": gold.monthly_trends(items, orders),
             "gold_payment_breakdown": gold.payment_breakdown(self.silver("order_payments"), orders),
         }
-        run_all([lambda n=n, r=r: self.store.overwrite("gold", n, r) for n, r in reports.items()])
+        # A report has one row per category, state, month or payment type: one file each.
+        run_all([lambda n=n, r=r: self.store.overwrite("gold", n, r.coalesce(1)) for n, r in reports.items()])
 
     def run(self) -> None:
         """One triggered run: bronze, then silver, then gold."""
