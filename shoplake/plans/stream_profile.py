@@ -16,6 +16,7 @@ from shoplake.functions.text import normalized
 from shoplake.operators.quality import rejected_rows, violation_counts
 from shoplake.plans import gold, silver
 from shoplake.plans.bronze import bronze_feed, bronze_orders, order_events
+from shoplake.sources.tables import TableStore, new_run_root
 from shoplake.plans.silver import (
     ORDER_STATUSES,
     SPECS,
@@ -112,8 +113,8 @@ def quality_rule_counts(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
-def quality_rejected_rows(spark: SparkSession, location: str) -> DataFrame:
-    """Quarantine: every bronze row a drop rule removes, with the broken rules and its key."""
+def rejected_bronze_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Every bronze row a drop rule removes, with the broken rules and its key."""
     parts = []
     for name, spec in SPECS.items():
         rows = rejected_rows(cleaned(spec, stream_bronze(spark, location, name)), spec.rules, spec.dataset)
@@ -134,6 +135,13 @@ def quality_rejected_rows(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
+def quality_rejected_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Quarantine: the rejected bronze rows written to a quarantine table, as stored."""
+    store = TableStore(spark, new_run_root(spark, "quarantine"))
+    store.append("quality", "rejected_rows", rejected_bronze_rows(spark, location))
+    return store.read_appended("quality", "rejected_rows")
+
+
 def order_quality_flag_counts(spark: SparkSession, location: str) -> DataFrame:
     """Current orders per quality flag, and how many of them are delivered."""
     return silver_orders(spark, location).groupBy("_quality_flag").agg(

@@ -183,3 +183,82 @@ def _stream_table_counts_sql() -> str:
 
 
 STREAM_TABLE_COUNTS_SQL = _stream_table_counts_sql()
+
+
+# -- stored silver and gold, as written by the triggered jobs -------------------
+
+def _stored_silver(spark: SparkSession, location: str, name: str) -> DataFrame:
+    pipeline = fresh_pipeline(spark, location, f"stream-silver-{name}")
+    pipeline.run_bronze([name])
+    pipeline.run_silver([name])
+    return pipeline.silver(name)
+
+
+def stored_silver_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Silver orders as the change flow stores them after one triggered run (rules counted, drops applied, upserted)."""
+    return _stored_silver(spark, location, "orders")
+
+
+def stored_silver_customers(spark: SparkSession, location: str) -> DataFrame:
+    return _stored_silver(spark, location, "customers")
+
+
+def stored_silver_order_items(spark: SparkSession, location: str) -> DataFrame:
+    return _stored_silver(spark, location, "order_items")
+
+
+def stored_silver_order_payments(spark: SparkSession, location: str) -> DataFrame:
+    return _stored_silver(spark, location, "order_payments")
+
+
+def stored_silver_products(spark: SparkSession, location: str) -> DataFrame:
+    return _stored_silver(spark, location, "products")
+
+
+def _stored_first_seen(spark: SparkSession, location: str, name: str) -> DataFrame:
+    pipeline = fresh_pipeline(spark, location, f"stream-first-seen-{name}")
+    pipeline.run_bronze([name])
+    pipeline.run_silver_first_seen([name])
+    return pipeline.silver_first_seen(name)
+
+
+def stored_silver_orders_first_seen(spark: SparkSession, location: str) -> DataFrame:
+    """First-seen silver orders as stored by the first-seen change flow."""
+    return _stored_first_seen(spark, location, "orders")
+
+
+def stored_silver_order_items_first_seen(spark: SparkSession, location: str) -> DataFrame:
+    """First-seen silver order items as stored by the first-seen change flow."""
+    return _stored_first_seen(spark, location, "order_items")
+
+
+def _gold_order(name: str):
+    return {
+        "gold_revenue_by_category": [F.desc_nulls_last("total_revenue"), F.asc("product_category_name")],
+        "gold_revenue_by_region": [F.desc_nulls_last("total_revenue"), F.asc_nulls_first("customer_state")],
+        "gold_monthly_trends": [F.asc("order_year"), F.asc("order_month")],
+        "gold_payment_breakdown": [F.desc_nulls_last("total_value"), F.asc_nulls_first("payment_type")],
+    }[name]
+
+
+def _stored_gold(spark: SparkSession, location: str, name: str) -> DataFrame:
+    pipeline = fresh_pipeline(spark, location, f"stream-{name}")
+    pipeline.run()
+    return pipeline.store.read("gold", name).orderBy(*_gold_order(name))
+
+
+def stored_gold_revenue_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """The category report as overwritten by a triggered run of the stream profile."""
+    return _stored_gold(spark, location, "gold_revenue_by_category")
+
+
+def stored_gold_revenue_by_region(spark: SparkSession, location: str) -> DataFrame:
+    return _stored_gold(spark, location, "gold_revenue_by_region")
+
+
+def stored_gold_monthly_trends(spark: SparkSession, location: str) -> DataFrame:
+    return _stored_gold(spark, location, "gold_monthly_trends")
+
+
+def stored_gold_payment_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return _stored_gold(spark, location, "gold_payment_breakdown")

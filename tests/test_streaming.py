@@ -124,3 +124,27 @@ def test_first_seen_flow_keeps_first_rows_across_runs(spark, sf001):
     got = normalized_rows(pipeline.silver_first_seen("orders").collect())
     want = normalized_rows(stream_profile.silver_orders_first_seen(spark, sf001).collect())
     assert got == want
+
+
+STORED = [
+    ("stored_silver_orders_first_seen", "SILVER_ORDERS_FIRST_SEEN_SQL"),
+    ("stored_silver_order_items_first_seen", "SILVER_ORDER_ITEMS_FIRST_SEEN_SQL"),
+    ("stored_silver_order_payments", "SILVER_ORDER_PAYMENTS_SQL"),
+]
+
+
+@pytest.mark.parametrize("fn,sql", STORED, ids=[s[0] for s in STORED])
+def test_stored_silver_matches_reference(spark, sf001, fn, sql):
+    from shoplake.streaming import pipeline as p
+
+    assert_same_rows(getattr(p, fn)(spark, sf001), duck_connect(sf001), getattr(silver, sql))
+
+
+def test_stored_gold_matches_reference(spark, sf001):
+    from shoplake.plans import gold
+    from shoplake.streaming import pipeline as p
+
+    df = p.stored_gold_payment_breakdown(spark, sf001)
+    assert_same_rows(df, duck_connect(sf001), gold.GOLD_PAYMENT_BREAKDOWN_SQL)
+    values = [r.total_value for r in df.collect()]
+    assert values == sorted(values, reverse=True)
