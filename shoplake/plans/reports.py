@@ -363,14 +363,37 @@ def payment_installment_profile(spark: SparkSession, location: str) -> DataFrame
 
 
 def order_status_transitions(spark: SparkSession, location: str) -> DataFrame:
-    """Counts of status changes between consecutive topic events of one order."""
-    events = order_events(spark, location).filter(F.col("order_id").isNotNull())
-    w = Window.partitionBy("order_id").orderBy("_kafka_timestamp", "_kafka_partition", "_kafka_offset")
-    pairs = events.select(
-        F.lag(normalized("order_status")).over(w).alias("from_status"),
-        normalized("order_status").alias("to_status"),
-        (F.row_number().over(w) > 1).alias("_has_previous"),
-    ).filter("_has_previous")
+    """Counts of status changes between consecutive topic events of one order.
+
+    Events are ordered by broker time, partition and offset.  To keep an
+    order with a huge number of events from landing in one task, the order's
+    events are cut into hourly chunks: transitions inside a chunk come from a
+    window over (order, hour), and the transition across two consecutive
+    chunks pairs the last status of one with the first of the next, from a
+    per-chunk summary that has at most one row per order and hour.
+    """
+    events = order_events(spark, location).filter(F.col("order_id").isNotNull()).select(
+        "order_id",
+        normalized("order_status").alias("status"),
+        F.date_trunc("hour", "_kafka_timestamp").alias("chunk"),
+        F.struct("_kafka_timestamp", "_kafka_partition", "_kafka_offset").alias("position"),
+    )
+    inside = Window.partitionBy("order_id", "chunk").orderBy("position")
+    within = events.select(
+        F.lag("status").over(inside).alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.row_number().over(inside).alias("_n"),
+    ).filter(F.col("_n") > 1)
+    chunks = events.groupBy("order_id", "chunk").agg(
+        F.min_by("status", "position").alias("_first"), F.max_by("status", "position").alias("_last")
+    )
+    across = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("chunk"))
+    boundaries = chunks.select(
+        F.lag("_last").over(across).alias("from_status"),
+        F.col("_first").alias("to_status"),
+        F.row_number().over(across).alias("_n"),
+    ).filter(F.col("_n") > 1)
+    pairs = within.select("from_status", "to_status").unionByName(boundaries.select("from_status", "to_status"))
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 

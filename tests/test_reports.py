@@ -86,3 +86,39 @@ def test_price_quantiles_rank_within_one_percent(spark, sf01):
             assert qv * n - 0.01 * n - 1e-9 <= rank <= qv * n + 0.01 * n + 1e-9 or rank >= qv * n and all(
                 p >= value for p in group if sum(1 for x in group if x <= p) >= qv * n
             )
+
+
+def test_chunked_transitions_equal_a_plain_scan(spark, tmp_path):
+    import datetime as dt
+    import json
+    import random
+    from collections import Counter
+
+    # Made-up topic records: one busy order over several hours, a quiet one, NULL and padded statuses,
+    # and re-sent copies under new offsets.
+    rng = random.Random(7)
+    statuses = ["created", "approved", " Shipped", "DELIVERED", None]
+    rows = []
+    offset = 0
+    start = dt.datetime(2024, 1, 1, 0, 0, 0)
+    for oid, n in (("hot", 400), ("quiet", 3)):
+        for _ in range(n):
+            ts = start + dt.timedelta(minutes=rng.randrange(0, 600))
+            payload = json.dumps({"order_id": oid, "order_status": rng.choice(statuses)}).encode()
+            rows.append((payload, "t", rng.randrange(3), offset, ts, 0))
+            offset += 1
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp, "
+                                     "timestampType int")
+    df.write.parquet(str(tmp_path / "order_events.parquet"))
+    got = {(r.from_status, r.to_status): r.transitions
+           for r in reports.order_status_transitions(spark, str(tmp_path)).collect()}
+
+    def norm(s):
+        return None if s is None else s.strip().lower()
+
+    want = Counter()
+    for oid in ("hot", "quiet"):
+        seq = sorted((r for r in rows if json.loads(r[0])["order_id"] == oid), key=lambda r: (r[4], r[2], r[3]))
+        for a, b in zip(seq, seq[1:]):
+            want[(norm(json.loads(a[0])["order_status"]), norm(json.loads(b[0])["order_status"]))] += 1
+    assert got == dict(want)
