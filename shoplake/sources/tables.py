@@ -10,6 +10,11 @@ Layout under one root (a shared, fault-tolerant file system):
     whose ``_SUCCESS`` marker exists.  A failed write leaves no marker, so the
     previous version stays current; a replayed write of an already committed
     version is skipped, which makes micro-batch replays idempotent.
+``<root>/<layer>/<name>/_d<NNNNNNNN>/``
+    a **delta** of a change table: the rows one micro-batch changed.  A
+    change table is its newest committed version (the base, named by the
+    last batch it covers) plus the committed deltas of later batches;
+    readers combine them, and a compaction commits a new base.
 ``<root>/<layer>/<name>/<flow>/``
     a **multi-flow** table: several streaming queries append to one logical
     table, each to its own directory (two file sinks on one directory would
@@ -27,6 +32,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^_v(\d{8})$")
+_DELTA = re.compile(r"^_d(\d{8})$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -150,3 +156,31 @@ class TableStore:
 
     def overwrite(self, layer: str, name: str, df: DataFrame) -> int:
         return self.write_version(layer, name, df)
+
+    # -- change tables (base version plus deltas) -------------------------
+    def deltas(self, layer: str, name: str) -> list[int]:
+        """Committed deltas newer than the newest committed base version."""
+        base = self.versions(layer, name)
+        out = []
+        for child in list_children(self.spark, self.path(layer, name)):
+            m = _DELTA.match(child)
+            if m and path_exists(self.spark, f"{self.path(layer, name)}/{child}/_SUCCESS"):
+                out.append(int(m.group(1)))
+        return sorted(d for d in out if not base or d > base[-1])
+
+    def has_batch(self, layer: str, name: str, batch_id: int) -> bool:
+        """Whether a micro-batch was already committed, as a base or as a delta."""
+        base = self.versions(layer, name)
+        return batch_id in base or batch_id in self.deltas(layer, name) or bool(base and batch_id < base[-1])
+
+    def write_delta(self, layer: str, name: str, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_d{batch_id:08d}")
+
+    def read_parts(self, layer: str, name: str) -> tuple[DataFrame | None, DataFrame | None, int]:
+        """(base, union of deltas, number of deltas) of a change table; either part may be None."""
+        base = self.read(layer, name) if self.exists(layer, name) else None
+        ids = self.deltas(layer, name)
+        deltas = (
+            self.spark.read.parquet(*[f"{self.path(layer, name)}/_d{d:08d}" for d in ids]) if ids else None
+        )
+        return base, deltas, len(ids)

@@ -21,7 +21,14 @@ from shoplake.sources.feeds import FEEDS, LINEAGE
 from shoplake.session import run_all
 from shoplake.sources.tables import TableStore, new_run_root
 from shoplake.streaming.bronze import BRONZE_TABLES, run_bronze, run_flow, topic_flow
-from shoplake.streaming.silver import SILVER_TABLES, first_seen_rows, run_change_flow, run_silver
+from shoplake.plans.silver import SPECS
+from shoplake.streaming.silver import (
+    SILVER_TABLES,
+    current_silver,
+    first_seen_rows,
+    run_change_flow,
+    run_silver,
+)
 
 GOLD_TABLES = ("gold_revenue_by_category", "gold_revenue_by_region", "gold_monthly_trends", "gold_payment_breakdown")
 
@@ -49,7 +56,10 @@ class StreamPipeline:
         return first_seen_rows(self.store, name)
 
     def silver(self, name: str) -> DataFrame:
-        return self.store.read("silver", SILVER_TABLES[name])
+        rows = current_silver(self.store, SPECS[name], SILVER_TABLES[name])
+        if rows is None:
+            raise FileNotFoundError(self.store.path("silver", SILVER_TABLES[name]))
+        return rows
 
     def run_gold(self) -> None:
         items, orders = self.silver("order_items"), self.silver("orders")
@@ -78,12 +88,17 @@ class StreamPipeline:
             .select(F.lit("bronze").alias("layer"), F.lit(t).alias("table_name"), "row_count")
             for t in BRONZE_TABLES.values()
         ]
-        for layer, tables in (("silver", SILVER_TABLES.values()), ("gold", GOLD_TABLES)):
-            parts += [
-                self.store.read(layer, t).agg(F.count(F.lit(1)).alias("row_count"))
-                .select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count")
-                for t in tables if self.store.exists(layer, t)
-            ]
+        parts += [
+            self.silver(name).agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit("silver").alias("layer"), F.lit(t).alias("table_name"), "row_count")
+            for name, t in SILVER_TABLES.items()
+            if self.store.exists("silver", t) or self.store.deltas("silver", t)
+        ]
+        parts += [
+            self.store.read("gold", t).agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit("gold").alias("layer"), F.lit(t).alias("table_name"), "row_count")
+            for t in GOLD_TABLES if self.store.exists("gold", t)
+        ]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
 

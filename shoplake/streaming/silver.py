@@ -3,13 +3,18 @@
 Every micro-batch of new bronze rows is cleaned and checked; all rules are
 counted in one pass over the persisted batch, and a fail-rule violation stops
 the query *before* silver is written (the batch stays uncommitted, so a rerun
-fails again until the input is fixed).  Otherwise the batch's best row per
-key competes with the stored winner under the dataset's ranking, and the
-result is committed as a new silver version named by the batch id, so a
-replayed batch is not applied twice.  Violation counts and dropped rows are
-appended to per-dataset quality tables (one directory per
-writer, since concurrent appends to one directory would collide).  The target table itself is the state: no
-streaming state store grows with the number of keys.
+fails again until the input is fixed).  Violation counts and dropped rows are
+appended to per-dataset quality tables (one directory per writer, since
+concurrent appends to one directory would collide).
+
+Storage is merge-on-read: the first batch commits a base version; each later
+batch commits only its own winners per key as a delta named by the batch id,
+so a replayed batch is not applied twice and a trigger writes data in
+proportion to what changed, not to the table.  Readers combine the base with
+the deltas under the dataset's ranking (:func:`current_silver`), ranking only
+the keys the deltas touch, and every :data:`COMPACT_EVERY` deltas a new base
+is committed.  The table itself is the state: no streaming state store grows
+with the number of keys.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ from shoplake.sources.tables import TableStore
 from shoplake.streaming.bronze import BRONZE_TABLES
 
 SILVER_TABLES = {name: f"silver_{name}" for name in BRONZE_TABLES}
+COMPACT_EVERY = 8
+KEPT = "_kept"
 
 
 def bronze_stream(store: TableStore, table: str) -> DataFrame:
@@ -47,9 +54,27 @@ def bronze_stream(store: TableStore, table: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
+def current_silver(store: TableStore, spec: SilverSpec, table: str) -> DataFrame | None:
+    """The current silver rows: the base with the deltas applied; None before the first batch."""
+    base, deltas, n = store.read_parts("silver", table)
+    if deltas is None:
+        return base
+    changes = latest_per_key(deltas, spec.keys, spec.ranking) if n > 1 else deltas
+    return changes if base is None else apply_changes(base, changes, spec.keys, spec.ranking)
+
+
+def _commit(store: TableStore, table: str, rows: DataFrame, batch_id: int, view) -> None:
+    if not store.exists("silver", table) and not store.deltas("silver", table):
+        store.write_version("silver", table, rows, version=batch_id)
+        return
+    store.write_delta("silver", table, rows, batch_id)
+    if len(store.deltas("silver", table)) >= COMPACT_EVERY:
+        store.write_version("silver", table, view(), version=batch_id)
+
+
 def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFrame, batch_id: int) -> None:
-    """Check one micro-batch, then merge its winners into the silver table."""
-    if batch_id in store.versions("silver", table):
+    """Check one micro-batch, then commit its winners per key."""
+    if store.has_batch("silver", table, batch_id):
         return
     clean = cleaned(spec, batch).persist()
     try:
@@ -57,10 +82,7 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
                      for r in violation_counts(clean, spec.rules, spec.dataset).collect()]
         raise_on_failures(collected)
         winners = latest_per_key(enforce(clean, spec.rules, spec.dataset), spec.keys, spec.ranking)
-        if store.exists("silver", table):
-            winners = apply_changes(store.read("silver", table), winners, spec.keys, spec.ranking)
-        spark = store.spark
-        counts = spark.createDataFrame(
+        counts = store.spark.createDataFrame(
             [(*row, batch_id) for row in collected],
             "dataset string, rule string, action string, violations bigint, batch_id bigint",
         )
@@ -72,12 +94,20 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
                 *[c for c in ("_ingestion_time", "_source_file", "_kafka_offset") if c in spec.columns],
             ),
         )
-        store.write_version("silver", table, winners, version=batch_id)
+        _commit(store, table, winners, batch_id, lambda: current_silver(store, spec, table))
     finally:
         clean.unpersist()
 
 
-KEPT = "_kept"
+def first_seen_table(name: str) -> str:
+    return f"{SILVER_TABLES[name]}_first_seen"
+
+
+def _first_seen_all(store: TableStore, table: str) -> DataFrame | None:
+    base, deltas, _ = store.read_parts("silver", table)
+    if deltas is None:
+        return base
+    return deltas if base is None else base.unionByName(deltas)
 
 
 def apply_first_seen_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFrame, batch_id: int) -> None:
@@ -85,23 +115,23 @@ def apply_first_seen_batch(store: TableStore, spec: SilverSpec, table: str, batc
 
     The stored table holds the first row of every seen key with a flag
     telling whether the rules kept it, so a key whose first row was dropped
-    stays absent for good and later rows of a seen key are discarded.
+    stays absent for good and later rows of a seen key are discarded.  Keys
+    of base and deltas never overlap, so readers simply union them.
     """
-    if batch_id in store.versions("silver", table):
+    if store.has_batch("silver", table, batch_id):
         return
     batch = batch.persist()
     try:
         arrival = [c for c in ("_ingestion_time", "_kafka_offset") if c in spec.columns]
         first = first_per_key(cleaned(spec, batch), spec.keys, arrival)
-        stored = store.read("silver", table) if store.exists("silver", table) else None
+        stored = _first_seen_all(store, table)
         if stored is not None:
             first = anti_join_keys(first, stored, spec.keys)
         first = first.persist()
         counts = violation_counts(first, spec.rules, spec.dataset).collect()
         raise_on_failures([(r.dataset, r.rule, r.action, r.violations) for r in counts])
         flagged = first.withColumn(KEPT, keep_condition(spec.rules, spec.dataset))
-        merged = flagged if stored is None else stored.unionByName(flagged)
-        store.write_version("silver", table, merged, version=batch_id)
+        _commit(store, table, flagged, batch_id, lambda: _first_seen_all(store, table))
         first.unpersist()
     finally:
         batch.unpersist()
@@ -109,11 +139,7 @@ def apply_first_seen_batch(store: TableStore, spec: SilverSpec, table: str, batc
 
 def first_seen_rows(store: TableStore, name: str) -> DataFrame:
     """Current content of a first-seen silver table: first rows the rules kept."""
-    return store.read("silver", first_seen_table(name)).filter(F.col(KEPT)).drop(KEPT)
-
-
-def first_seen_table(name: str) -> str:
-    return f"{SILVER_TABLES[name]}_first_seen"
+    return _first_seen_all(store, first_seen_table(name)).filter(F.col(KEPT)).drop(KEPT)
 
 
 def run_change_flow(store: TableStore, name: str, first_seen: bool = False) -> None:

@@ -148,3 +148,29 @@ def test_stored_gold_matches_reference(spark, sf001):
     assert_same_rows(df, duck_connect(sf001), gold.GOLD_PAYMENT_BREAKDOWN_SQL)
     values = [r.total_value for r in df.collect()]
     assert values == sorted(values, reverse=True)
+
+
+def test_deltas_and_compaction_give_the_one_shot_result(spark, sf001, monkeypatch):
+    from shoplake.streaming import silver as streaming_silver
+
+    monkeypatch.setattr(streaming_silver, "COMPACT_EVERY", 2)
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    cuts = sorted(r[0] for r in lines.select("landed_at").distinct().collect())
+    edges = [cuts[0], cuts[len(cuts) // 4], cuts[len(cuts) // 2], cuts[3 * len(cuts) // 4], None]
+    landing = tempfile.mkdtemp(prefix="run-")
+    staging = tempfile.mkdtemp(prefix="run-")
+    pipeline = StreamPipeline(spark, new_run_root(spark, "test-deltas"), landing)
+    for i in range(4):
+        part = lines.filter(lines.landed_at >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.filter(lines.landed_at < edges[i + 1])
+        out = os.path.join(staging, f"p{i}")
+        part.coalesce(1).write.parquet(out)
+        name = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(out, name), os.path.join(landing, f"p{i}_order_lines.parquet"))
+        pipeline.run_bronze(["order_items"])
+        pipeline.run_silver(["order_items"])
+    store = pipeline.store
+    assert store.versions("silver", "silver_order_items")[-1] > 0
+    got = normalized_rows(pipeline.silver("order_items").collect())
+    assert got == normalized_rows(sp.silver_order_items(spark, sf001).collect())
