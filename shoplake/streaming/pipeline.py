@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import gold
 from shoplake.plans.bronze import BRONZE_ORDER_COLUMNS
-from shoplake.sources.feeds import FEEDS, LINEAGE
+from shoplake.plans.silver import SPECS
 from shoplake.session import run_all
+from shoplake.sources.feeds import FEEDS, LINEAGE
 from shoplake.sources.tables import TableStore, new_run_root
 from shoplake.streaming.bronze import BRONZE_TABLES, run_bronze, run_flow, topic_flow
-from shoplake.plans.silver import SPECS
 from shoplake.streaming.silver import (
     SILVER_TABLES,
     current_silver,
@@ -34,6 +34,8 @@ GOLD_TABLES = ("gold_revenue_by_category", "gold_revenue_by_region", "gold_month
 
 
 class StreamPipeline:
+    """Tables and checkpoints of one stream-profile deployment under ``root``, fed from ``landing_dir``."""
+
     def __init__(self, spark: SparkSession, root: str, landing_dir: str, kafka_options: dict[str, str] | None = None,
                  csv: bool = False):
         self.store = TableStore(spark, root)
