@@ -699,3 +699,29 @@ SELECT review_score, count(*) AS reviews, count((epoch_us(answered) - epoch_us(c
        avg((epoch_us(answered) - epoch_us(created)) / 1e6 / 3600.0) AS avg_hours_to_answer
 FROM r WHERE review_score BETWEEN 1 AND 5 GROUP BY review_score
 """
+
+
+def seller_monthly_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Delivered item rows, distinct orders, revenue and freight per seller and UTC purchase month."""
+    items = gold.delivered_items(
+        silver_order_items(spark, location), silver_orders(spark, location), "order_purchase_timestamp"
+    )
+    return items.groupBy(
+        "seller_id",
+        utc_year("order_purchase_timestamp").alias("order_year"),
+        utc_month("order_purchase_timestamp").alias("order_month"),
+    ).agg(
+        F.count(F.lit(1)).alias("item_rows"),
+        F.count_distinct("order_id").alias("distinct_orders"),
+        money("price").alias("revenue"),
+        money("freight_value").alias("freight"),
+    )
+
+
+SELLER_MONTHLY_SALES_SQL = SILVER_CTES + CATEGORIZED_ITEMS_CTE + f"""
+SELECT seller_id, {q.utc_year('order_purchase_timestamp')} AS order_year,
+       {q.utc_month('order_purchase_timestamp')} AS order_month, count(*) AS item_rows,
+       count(DISTINCT order_id) AS distinct_orders, {q.money('sum(price)')} AS revenue,
+       {q.money('sum(freight_value)')} AS freight
+FROM delivered_items GROUP BY 1, 2, 3
+"""

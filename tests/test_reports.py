@@ -37,6 +37,7 @@ CASES = [
     (reports.raw_duplicate_report, reports.RAW_DUPLICATE_REPORT_SQL),
     (reports.orphan_references, reports.ORPHAN_REFERENCES_SQL),
     (reports.review_response_times, reports.REVIEW_RESPONSE_TIMES_SQL),
+    (reports.seller_monthly_sales, reports.SELLER_MONTHLY_SALES_SQL),
 ]
 
 
