@@ -20,7 +20,10 @@ Layout under one root (a shared, fault-tolerant file system):
     table, each to its own directory (two file sinks on one directory would
     hide each other's files); readers union the flows by column name.
 
-Old versions are kept: retention is the operator's decision.
+Nothing is ever overwritten or deleted: a write goes to a fresh folder (a
+retried write of version 7 after a failed attempt goes to ``_v00000007.1``),
+and readers take the committed folder.  Old versions are kept: retention is
+the operator's decision.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^_v(\d{8})$")
-_DELTA = re.compile(r"^_d(\d{8})$")
+_VERSION = re.compile(r"^_v(\d{8})(?:\.\d+)?$")
+_DELTA = re.compile(r"^_d(\d{8})(?:\.\d+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -126,23 +129,37 @@ class TableStore:
         return out
 
     # -- versioned tables ----------------------------------------------
-    def versions(self, layer: str, name: str, committed: bool = True) -> list[int]:
+    def _committed(self, layer: str, name: str, pattern: re.Pattern) -> dict[int, str]:
         base = self.path(layer, name)
-        out = []
+        out: dict[int, str] = {}
         for child in list_children(self.spark, base):
-            m = _VERSION.match(child)
-            if m and (not committed or path_exists(self.spark, f"{base}/{child}/_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+            m = pattern.match(child)
+            if m and path_exists(self.spark, f"{base}/{child}/_SUCCESS"):
+                out.setdefault(int(m.group(1)), child)
+        return out
+
+    def _fresh(self, layer: str, name: str, stem: str) -> str:
+        taken = set(list_children(self.spark, self.path(layer, name)))
+        candidate, attempt = stem, 0
+        while candidate in taken:
+            attempt += 1
+            candidate = f"{stem}.{attempt}"
+        return f"{self.path(layer, name)}/{candidate}"
+
+    def versions(self, layer: str, name: str, committed: bool = True) -> list[int]:
+        if committed:
+            return sorted(self._committed(layer, name, _VERSION))
+        children = list_children(self.spark, self.path(layer, name))
+        return sorted({int(m.group(1)) for c in children if (m := _VERSION.match(c))})
 
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.versions(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        versions = self.versions(layer, name)
-        if not versions:
+        committed = self._committed(layer, name, _VERSION)
+        if not committed:
             raise FileNotFoundError(self.path(layer, name))
-        return self.spark.read.parquet(f"{self.path(layer, name)}/_v{versions[-1]:08d}")
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{committed[max(committed)]}")
 
     def write_version(self, layer: str, name: str, df: DataFrame, version: int | None = None) -> int:
         """Commit ``df`` as a new version; a version that is already committed is kept."""
@@ -151,22 +168,18 @@ class TableStore:
             version = started[-1] + 1 if started else 0
         elif version in self.versions(layer, name):
             return version
-        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_v{version:08d}")
+        df.write.mode("errorifexists").parquet(self._fresh(layer, name, f"_v{version:08d}"))
         return version
 
     def overwrite(self, layer: str, name: str, df: DataFrame) -> int:
+        """Replace a table's content by committing a new version."""
         return self.write_version(layer, name, df)
 
     # -- change tables (base version plus deltas) -------------------------
     def deltas(self, layer: str, name: str) -> list[int]:
         """Committed deltas newer than the newest committed base version."""
         base = self.versions(layer, name)
-        out = []
-        for child in list_children(self.spark, self.path(layer, name)):
-            m = _DELTA.match(child)
-            if m and path_exists(self.spark, f"{self.path(layer, name)}/{child}/_SUCCESS"):
-                out.append(int(m.group(1)))
-        return sorted(d for d in out if not base or d > base[-1])
+        return sorted(d for d in self._committed(layer, name, _DELTA) if not base or d > base[-1])
 
     def has_batch(self, layer: str, name: str, batch_id: int) -> bool:
         """Whether a micro-batch was already committed, as a base or as a delta."""
@@ -174,13 +187,13 @@ class TableStore:
         return batch_id in base or batch_id in self.deltas(layer, name) or bool(base and batch_id < base[-1])
 
     def write_delta(self, layer: str, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_d{batch_id:08d}")
+        df.write.mode("errorifexists").parquet(self._fresh(layer, name, f"_d{batch_id:08d}"))
 
     def read_parts(self, layer: str, name: str) -> tuple[DataFrame | None, DataFrame | None, int]:
         """(base, union of deltas, number of deltas) of a change table; either part may be None."""
         base = self.read(layer, name) if self.exists(layer, name) else None
+        committed = self._committed(layer, name, _DELTA)
         ids = self.deltas(layer, name)
-        deltas = (
-            self.spark.read.parquet(*[f"{self.path(layer, name)}/_d{d:08d}" for d in ids]) if ids else None
-        )
+        paths = [f"{self.path(layer, name)}/{committed[d]}" for d in ids]
+        deltas = self.spark.read.parquet(*paths) if paths else None
         return base, deltas, len(ids)

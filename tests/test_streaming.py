@@ -174,3 +174,20 @@ def test_deltas_and_compaction_give_the_one_shot_result(spark, sf001, monkeypatc
     assert store.versions("silver", "silver_order_items")[-1] > 0
     got = normalized_rows(pipeline.silver("order_items").collect())
     assert got == normalized_rows(sp.silver_order_items(spark, sf001).collect())
+
+
+def test_store_never_overwrites_a_failed_attempt(spark):
+    from shoplake.sources.tables import TableStore
+
+    root = tempfile.mkdtemp(prefix="run-")
+    store = TableStore(spark, root)
+    # A folder left by an interrupted write of version 0 (no commit marker).
+    os.makedirs(os.path.join(root, "silver", "t", "_v00000000"))
+    with open(os.path.join(root, "silver", "t", "_v00000000", "part-0.parquet"), "w") as f:
+        f.write("partial")
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert store.write_version("silver", "t", df, version=0) == 0
+    assert os.path.exists(os.path.join(root, "silver", "t", "_v00000000", "part-0.parquet"))
+    assert [tuple(r) for r in store.read("silver", "t").collect()] == [("a", 1)]
+    assert store.write_version("silver", "t", df, version=0) == 0
+    assert store.versions("silver", "t") == [0]
