@@ -20,7 +20,7 @@ from shoplake.plans.bronze import BRONZE_ORDER_COLUMNS
 from shoplake.plans.silver import SPECS
 from shoplake.session import run_all
 from shoplake.sources.feeds import FEEDS, LINEAGE
-from shoplake.sources.tables import TableStore, new_run_root
+from shoplake.sources.tables import TableStore, new_run_root, path_exists
 from shoplake.streaming.bronze import BRONZE_TABLES, run_bronze, run_flow, topic_flow
 from shoplake.streaming.silver import (
     SILVER_TABLES,
@@ -80,6 +80,24 @@ class StreamPipeline:
         self.run_silver()
         self.run_gold()
 
+    def rule_counts(self) -> DataFrame:
+        """Violations per rule and micro-batch, as recorded by the change flows."""
+        parts = [
+            self.store.read_appended("quality", f"{SPECS[n].dataset}_rule_counts")
+            for n in SILVER_TABLES
+            if path_exists(self.store.spark, self.store.path("quality", f"{SPECS[n].dataset}_rule_counts"))
+        ]
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def quarantine(self) -> DataFrame:
+        """Bronze rows the change flows dropped, with the broken rules."""
+        parts = [
+            self.store.read_appended("quality", f"{SPECS[n].dataset}_rejected_rows")
+            for n in SILVER_TABLES
+            if path_exists(self.store.spark, self.store.path("quality", f"{SPECS[n].dataset}_rejected_rows"))
+        ]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
     def bronze(self, name: str) -> DataFrame:
         columns = BRONZE_ORDER_COLUMNS if name == "orders" else (*FEEDS[name].columns, *LINEAGE)
         return self.store.read_flows("bronze", BRONZE_TABLES[name]).select(*columns)

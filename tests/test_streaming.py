@@ -28,6 +28,10 @@ def test_incremental_run_equals_batch_silver_and_rerun_adds_nothing(spark, sf001
             sp.stream_silver(spark, sf001, name).collect()
         )
     first = sorted(tuple(r) for r in pipeline.table_counts().collect())
+    recorded = {(r.dataset, r.rule): r.violations for r in pipeline.rule_counts().collect()}
+    expected = {(r.dataset, r.rule): r.violations for r in sp.quality_rule_counts(spark, sf001).collect()}
+    assert recorded == expected
+    assert pipeline.quarantine().count() == sp.rejected_bronze_rows(spark, sf001).count()
     pipeline.run()
     assert sorted(tuple(r) for r in pipeline.table_counts().collect()) == first
 
