@@ -119,8 +119,9 @@ class TableStore:
             if not f.startswith(("_", ".")) and path_exists(self.spark, f"{base}/{f}/_spark_metadata")
         ]
 
-    def read_flows(self, layer: str, name: str) -> DataFrame:
-        parts = [self.spark.read.parquet(self.flow_path(layer, name, f)) for f in self.flows(layer, name)]
+    def read_flows(self, layer: str, name: str, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        parts = [reader.parquet(self.flow_path(layer, name, f)) for f in self.flows(layer, name)]
         if not parts:
             raise FileNotFoundError(self.path(layer, name))
         out = parts[0]

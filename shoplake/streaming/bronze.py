@@ -16,6 +16,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from shoplake.plans.bronze import events_as_bronze_orders, files_as_bronze_orders
 from shoplake.sources.events import decode_order_events, read_order_topic_stream
@@ -32,11 +41,45 @@ BRONZE_TABLES = {
 }
 
 
+TOPIC_RECORD_SCHEMA = StructType([
+    StructField("key", BinaryType()),
+    StructField("value", BinaryType()),
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("timestamp", TimestampType()),
+    StructField("timestampType", IntegerType()),
+])
+
+
+def landed_schema(table: str) -> StructType:
+    """Schema of a landed table: the feed's text columns plus file name and arrival time."""
+    if table == ORDER_TOPIC_TABLE:
+        return TOPIC_RECORD_SCHEMA
+    feed = next(f for f in FEEDS.values() if f.table == table)
+    return StructType([
+        *feed.text_schema().fields,
+        StructField("landing_file", StringType()),
+        StructField("landed_at", TimestampType()),
+    ])
+
+
+def bronze_schema(name: str) -> StructType:
+    """Schema of a stream-profile bronze table: text columns plus lineage."""
+    text = [StructField(c, StringType()) for c in FEEDS[name].columns]
+    lineage = [StructField("_ingestion_time", TimestampType()), StructField("_source_file", StringType())]
+    if name == "orders":
+        lineage += [StructField("_kafka_timestamp", TimestampType()), StructField("_kafka_offset", LongType())]
+    return StructType(text + lineage)
+
+
 def landed_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """New ``*<table>.parquet`` files of a landing directory as a stream."""
-    glob = f"*{table}.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(landing_dir).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(landing_dir)
+    """New ``*<table>.parquet`` files of a landing directory as a stream (none need exist yet)."""
+    return (
+        spark.readStream.schema(landed_schema(table))
+        .option("pathGlobFilter", f"*{table}.parquet")
+        .parquet(landing_dir)
+    )
 
 
 def _shape(name: str, bronze: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from shoplake.plans.silver import SPECS
 from shoplake.session import run_all
 from shoplake.sources.feeds import FEEDS, LINEAGE
 from shoplake.sources.tables import TableStore, new_run_root, path_exists
-from shoplake.streaming.bronze import BRONZE_TABLES, run_bronze, run_flow, topic_flow
+from shoplake.streaming.bronze import BRONZE_TABLES, bronze_schema, run_bronze, run_flow, topic_flow
 from shoplake.streaming.silver import (
     SILVER_TABLES,
     current_silver,
@@ -100,13 +100,13 @@ class StreamPipeline:
 
     def bronze(self, name: str) -> DataFrame:
         columns = BRONZE_ORDER_COLUMNS if name == "orders" else (*FEEDS[name].columns, *LINEAGE)
-        return self.store.read_flows("bronze", BRONZE_TABLES[name]).select(*columns)
+        return self.store.read_flows("bronze", BRONZE_TABLES[name], bronze_schema(name)).select(*columns)
 
     def table_counts(self) -> DataFrame:
         parts = [
-            self.store.read_flows("bronze", t).agg(F.count(F.lit(1)).alias("row_count"))
+            self.store.read_flows("bronze", t, bronze_schema(n)).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit("bronze").alias("layer"), F.lit(t).alias("table_name"), "row_count")
-            for t in BRONZE_TABLES.values()
+            for n, t in BRONZE_TABLES.items()
         ]
         parts += [
             self.silver(name).agg(F.count(F.lit(1)).alias("row_count"))
@@ -185,7 +185,7 @@ def live_topic_ingest(spark: SparkSession, location: str) -> DataFrame:
     """
     pipeline = fresh_pipeline(spark, location, "live-topic")
     run_flow(pipeline.store, BRONZE_TABLES["orders"], "events", topic_flow(spark, location))
-    return pipeline.store.read_flows("bronze", BRONZE_TABLES["orders"]).orderBy("_kafka_timestamp", "_kafka_offset")
+    return pipeline.bronze("orders").orderBy("_kafka_timestamp", "_kafka_offset")
 
 
 # ---------------------------------------------------------------------------

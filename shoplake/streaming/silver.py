@@ -35,23 +35,22 @@ from shoplake.operators.quality import (
 from shoplake.plans.silver import SPECS, SilverSpec, cleaned
 from shoplake.session import run_all
 from shoplake.sources.tables import TableStore
-from shoplake.streaming.bronze import BRONZE_TABLES
+from shoplake.streaming.bronze import BRONZE_TABLES, bronze_schema
 
 SILVER_TABLES = {name: f"silver_{name}" for name in BRONZE_TABLES}
 COMPACT_EVERY = 8
 KEPT = "_kept"
 
 
-def bronze_stream(store: TableStore, table: str) -> DataFrame:
-    """All flows of a bronze table as one stream of committed files."""
-    spark = store.spark
+def bronze_stream(store: TableStore, name: str) -> DataFrame | None:
+    """All flows of a bronze table as one stream of committed files; None before any flow ran."""
+    table = BRONZE_TABLES[name]
     flows = store.flows("bronze", table)
-    streams = []
-    for flow in flows:
-        path = store.flow_path("bronze", table, flow)
-        schema = spark.read.parquet(path).schema
-        streams.append(spark.readStream.schema(schema).parquet(path))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    if not flows:
+        return None
+    schema = bronze_schema(name)
+    streams = [store.spark.readStream.schema(schema).parquet(store.flow_path("bronze", table, f)) for f in flows]
+    return reduce(lambda a, b: a.unionByName(b), streams)
 
 
 def current_silver(store: TableStore, spec: SilverSpec, table: str) -> DataFrame | None:
@@ -147,9 +146,11 @@ def run_change_flow(store: TableStore, name: str, first_seen: bool = False) -> N
     spec = SPECS[name]
     table = first_seen_table(name) if first_seen else SILVER_TABLES[name]
     apply = apply_first_seen_batch if first_seen else apply_batch
+    source = bronze_stream(store, name)
+    if source is None:
+        return
     query = (
-        bronze_stream(store, BRONZE_TABLES[name])
-        .writeStream.foreachBatch(lambda df, bid: apply(store, spec, table, df, bid))
+        source.writeStream.foreachBatch(lambda df, bid: apply(store, spec, table, df, bid))
         .option("checkpointLocation", store.checkpoint("silver", table))
         .trigger(availableNow=True)
         .start()

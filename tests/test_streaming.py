@@ -195,3 +195,19 @@ def test_store_never_overwrites_a_failed_attempt(spark):
     assert [tuple(r) for r in store.read("silver", "t").collect()] == [("a", 1)]
     assert store.write_version("silver", "t", df, version=0) == 0
     assert store.versions("silver", "t") == [0]
+
+
+def test_pipeline_on_an_empty_landing_folder_then_first_files(spark, sf001):
+    landing = tempfile.mkdtemp(prefix="run-")
+    pipeline = StreamPipeline(spark, new_run_root(spark, "test-empty"), landing)
+    pipeline.run_bronze(["products"])
+    pipeline.run_silver(["products"])
+    assert not pipeline.store.exists("silver", "silver_products")
+    staging = tempfile.mkdtemp(prefix="run-")
+    spark.read.parquet(f"{sf001}/products.parquet").coalesce(1).write.parquet(os.path.join(staging, "p"))
+    part = [f for f in os.listdir(os.path.join(staging, "p")) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(staging, "p", part), os.path.join(landing, "d1_products.parquet"))
+    pipeline.run_bronze(["products"])
+    pipeline.run_silver(["products"])
+    assert normalized_rows(pipeline.silver("products").collect()) == normalized_rows(
+        sp.silver_products(spark, sf001).collect())
