@@ -571,10 +571,17 @@ RAW_FEEDS = (
 
 
 def _duplicate_counts(df: DataFrame, feed: str) -> DataFrame:
-    # Grouping on every column treats NULL as equal to NULL; the partial
-    # aggregation collapses repeats before the shuffle.
+    """Total, distinct and repeated rows over all columns, NULL equal to NULL.
+
+    Rows are grouped on a SHA-256 digest of their JSON encoding (every row of
+    a table has the same columns, so an omitted NULL field is unambiguous):
+    32 bytes per row cross the shuffle instead of the row, which matters for
+    feeds with long free text.  The partial aggregation collapses repeats
+    before the shuffle.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
     return (
-        df.groupBy(*df.columns)
+        df.groupBy(digest.alias("_row"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .select(

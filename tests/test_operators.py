@@ -145,3 +145,13 @@ def test_left_lookup_matches_left_join_and_bypasses_null_keys(spark):
     got = [tuple(r) for r in left_lookup(rows, lookup, "k").select("k", "v", "name").collect()]
     want = [tuple(r) for r in rows.join(lookup, "k", "left").select("k", "v", "name").collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_duplicate_counts_distinguish_null_empty_and_text(spark):
+    from shoplake.plans.reports import _duplicate_counts
+
+    rows = [("a", None), ("a", None), ("a", ""), ("a", "null"), ("a", " null"), ("A", None), (None, None),
+            (None, None), ('a"', "x"), ("a", '"x')]
+    df = spark.createDataFrame(rows, "c1 string, c2 string")
+    r = _duplicate_counts(df, "t").first()
+    assert (r.total_rows, r.distinct_rows, r.duplicate_rows) == (10, 8, 2)
