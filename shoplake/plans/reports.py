@@ -732,3 +732,36 @@ SELECT seller_id, {q.utc_year('order_purchase_timestamp')} AS order_year,
        {q.money('sum(freight_value)')} AS freight
 FROM delivered_items GROUP BY 1, 2, 3
 """
+
+
+def customer_profile_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Customers whose landed rows carry more than one person id or state, with the current values.
+
+    Counts run over every non-NULL value landed for the customer id (states
+    with outer spaces removed); current values are those of silver customers.
+    """
+    landed = landed_table(spark, location, "shop_customers").filter(F.col("customer_id").isNotNull())
+    per_customer = landed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count_distinct("customer_unique_id").alias("person_ids"),
+        F.count_distinct(F.trim("customer_state")).alias("states"),
+    ).filter((F.col("person_ids") > 1) | (F.col("states") > 1))
+    current = silver_customers(spark, location).select(
+        "customer_id",
+        F.col("customer_unique_id").alias("current_person_id"),
+        F.col("customer_state").alias("current_state"),
+    )
+    return per_customer.join(current, "customer_id", "left")
+
+
+CUSTOMER_PROFILE_CHANGES_SQL = SILVER_CTES + """,
+per_customer AS (
+  SELECT customer_id, count(*) AS landed_rows, count(DISTINCT customer_unique_id) AS person_ids,
+         count(DISTINCT trim(customer_state, ' ')) AS states
+  FROM shop_customers WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT p.customer_id, p.landed_rows, p.person_ids, p.states, c.customer_unique_id AS current_person_id,
+       c.customer_state AS current_state
+FROM per_customer p LEFT JOIN silver_customers c USING (customer_id)
+WHERE p.person_ids > 1 OR p.states > 1
+"""

@@ -38,6 +38,7 @@ CASES = [
     (reports.orphan_references, reports.ORPHAN_REFERENCES_SQL),
     (reports.review_response_times, reports.REVIEW_RESPONSE_TIMES_SQL),
     (reports.seller_monthly_sales, reports.SELLER_MONTHLY_SALES_SQL),
+    (reports.customer_profile_changes, reports.CUSTOMER_PROFILE_CHANGES_SQL),
 ]
 
 
