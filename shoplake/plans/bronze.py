@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.events import ORDER_FIELDS, decode_order_events
-from shoplake.sources.feeds import FEEDS, ORDER_TOPIC_TABLE, landed_feed, landed_table
+from shoplake.sources.feeds import FEEDS, ORDER_TOPIC_TABLE, landed_feed, landed_table, landing_folder
 
 BRONZE_ORDER_COLUMNS = (
     *ORDER_FIELDS,
@@ -52,6 +52,7 @@ def files_as_bronze_orders(files: DataFrame) -> DataFrame:
 
 def bronze_orders(spark: SparkSession, location: str) -> DataFrame:
     """Order files (matched by file name) and decoded topic events in one table."""
+    location = landing_folder(location)
     files = files_as_bronze_orders(landed_feed(spark, location, FEEDS["orders"], match_file_names=True))
     events = events_as_bronze_orders(order_events(spark, location))
     return files.unionByName(events)

@@ -1,9 +1,12 @@
 """Stream-profile datasets as one-shot jobs over a folder of landed tables.
 
-Each function takes a SparkSession and the folder holding the landed feed
-tables and returns a lazy DataFrame.  Silver results equal what the
-incremental job in :mod:`shoplake.streaming` stores after consuming every
-arrival, because both apply the same cleaning, rules and ranking.
+Each function takes a SparkSession and a *location* and returns a lazy
+DataFrame.  The location is either the folder holding the landed feed tables,
+in which case silver is computed from the raw feeds, or a
+:class:`~shoplake.streaming.pipeline.StreamPipeline`, in which case its stored
+silver tables are read and raw feeds come from its landing folder, so
+reports on a large lake do not recompute silver.  Both give the same rows:
+the incremental job applies the same cleaning, rules and ranking.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from shoplake.functions.text import normalized
 from shoplake.operators.quality import rejected_rows, violation_counts
 from shoplake.plans import gold, silver
 from shoplake.plans.bronze import bronze_feed, bronze_orders, order_events
+from shoplake.sources.feeds import landing_folder
 from shoplake.sources.tables import TableStore, new_run_root
 from shoplake.plans.silver import (
     ORDER_STATUSES,
@@ -26,14 +30,18 @@ from shoplake.plans.silver import (
 )
 
 
-def stream_bronze(spark: SparkSession, location: str, name: str) -> DataFrame:
+def stream_bronze(spark: SparkSession, location, name: str) -> DataFrame:
     """Bronze rows of one stream-profile table (``orders`` includes topic events)."""
+    location = landing_folder(location)
     if name == "orders":
         return bronze_orders(spark, location)
     return bronze_feed(spark, location, name, match_file_names=True)
 
 
-def stream_silver(spark: SparkSession, location: str, name: str) -> DataFrame:
+def stream_silver(spark: SparkSession, location, name: str) -> DataFrame:
+    """Current silver rows: stored by a pipeline, or computed from the landed feeds."""
+    if hasattr(location, "silver"):
+        return location.silver(name)
     return current_rows(SPECS[name], stream_bronze(spark, location, name))
 
 

@@ -125,9 +125,14 @@ def feed_by_table(table: str) -> Feed:
     raise KeyError(table)
 
 
-def landed_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+def landing_folder(location) -> str:
+    """The landing folder of ``location``: a path, or an object with a ``landing_dir``."""
+    return getattr(location, "landing_dir", location)
+
+
+def landed_table(spark: SparkSession, location, table: str) -> DataFrame:
     """The raw landed table ``<location>/<table>.parquet`` as stored."""
-    return spark.read.parquet(f"{location.rstrip('/')}/{table}.parquet")
+    return spark.read.parquet(f"{landing_folder(location).rstrip('/')}/{table}.parquet")
 
 
 def to_bronze(landed: DataFrame) -> DataFrame:

@@ -211,3 +211,13 @@ def test_pipeline_on_an_empty_landing_folder_then_first_files(spark, sf001):
     pipeline.run_silver(["products"])
     assert normalized_rows(pipeline.silver("products").collect()) == normalized_rows(
         sp.silver_products(spark, sf001).collect())
+
+
+def test_reports_over_stored_silver_equal_reports_over_raw_feeds(spark, sf001):
+    from shoplake.plans import reports
+
+    pipeline = fresh_pipeline(spark, sf001, "test-reports")
+    pipeline.run()
+    for fn in (reports.payment_reconciliation, reports.revenue_by_seller, reports.review_score_by_category,
+               reports.orphan_references, sp.gold_revenue_by_region, sp.invalid_email_by_state):
+        assert normalized_rows(fn(spark, pipeline).collect()) == normalized_rows(fn(spark, sf001).collect()), fn
