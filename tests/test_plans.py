@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from shoplake.plans import reports
 from shoplake.plans import stream_profile as sp
 
 
+def _explain(df, **kwargs) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(**kwargs)
+    return out.getvalue()
+
+
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return _explain(df)
 
 
 def optimized_text(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    text = _explain(df, extended=True)
+    return text[text.index("== Optimized Logical Plan =="):text.index("== Physical Plan ==")]
 
 
 def test_winner_per_key_limits_before_the_shuffle(spark, sf001):
