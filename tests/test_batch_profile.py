@@ -80,3 +80,31 @@ COUNTS = [
 @pytest.mark.parametrize("fn,sql", COUNTS, ids=[c[0].__name__ for c in COUNTS])
 def test_job_counts_match_reference_sql(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), duck_connect(sf001), sql)
+
+
+def test_ingest_from_a_csv_landing_folder(spark, tmp_path):
+    import os
+
+    from shoplake.sources.tables import TableStore
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up landing files: a quoted multi-line review and an extra column that passes through.
+    (landing / "2024-01-01_order_reviews_dataset.csv").write_text(
+        'review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,'
+        'review_answer_timestamp\nr1,o1,5, Top ,"linha um\r\nlinha, dois",2024-01-01 00:00:00,2024-01-02 10:00:00\n',
+        encoding="utf-8",
+    )
+    (landing / "2024-01-01_sellers_dataset.csv").write_text(
+        "seller_id,seller_zip_code_prefix,seller_city,seller_state,seller_phone\ns1,01310,sao paulo,SP,123\n",
+        encoding="utf-8",
+    )
+    store = TableStore(spark, str(tmp_path / "lake"))
+    jobs.ingest_landing_dir(store, str(landing), ["order_reviews", "sellers"])
+    review = store.read_appended("bronze", "order_reviews").first()
+    assert review.review_comment_message == "linha um\r\nlinha, dois"
+    assert review.review_comment_title == " Top "
+    assert review._source_file == "2024-01-01_order_reviews_dataset.csv"
+    seller = store.read_appended("bronze", "sellers").first()
+    assert (seller.seller_zip_code_prefix, seller.seller_phone) == ("01310", "123")
+    assert os.path.isdir(tmp_path / "lake" / "bronze" / "sellers")
