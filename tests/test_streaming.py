@@ -221,3 +221,14 @@ def test_reports_over_stored_silver_equal_reports_over_raw_feeds(spark, sf001):
     for fn in (reports.payment_reconciliation, reports.revenue_by_seller, reports.review_score_by_category,
                reports.orphan_references, sp.gold_revenue_by_region, sp.invalid_email_by_state):
         assert normalized_rows(fn(spark, pipeline).collect()) == normalized_rows(fn(spark, sf001).collect()), fn
+
+
+def test_live_topic_ingest_round_trips_every_record(spark, sf001):
+    from shoplake.streaming.pipeline import live_topic_ingest
+
+    landed = live_topic_ingest(spark, sf001)
+    decoded = sp.order_events_decoded(spark, sf001)
+    fields = [c for c in decoded.columns if not c.startswith("_kafka_partition")]
+    assert normalized_rows(landed.select(*fields).collect()) == normalized_rows(decoded.select(*fields).collect())
+    assert landed.filter("_source_file IS NOT NULL").count() == 0
+    assert landed.filter("_ingestion_time <> _kafka_timestamp").count() == 0
