@@ -74,10 +74,16 @@ class StreamPipeline:
         # A report has one row per category, state, month or payment type: one file each.
         run_all([lambda n=n, r=r: self.store.overwrite("gold", n, r.coalesce(1)) for n, r in reports.items()])
 
+    def _silver_state(self) -> dict[str, tuple[list[int], list[int]]]:
+        return {t: (self.store.versions("silver", t), self.store.deltas("silver", t)) for t in SILVER_TABLES.values()}
+
     def run(self) -> None:
-        """One triggered run: bronze, then silver, then gold."""
+        """One triggered run: bronze, then silver, then gold (skipped when no silver table changed)."""
         self.run_bronze()
+        before = self._silver_state()
         self.run_silver()
+        if before == self._silver_state() and all(self.store.exists("gold", t) for t in GOLD_TABLES):
+            return
         self.run_gold()
 
     def rule_counts(self) -> DataFrame:

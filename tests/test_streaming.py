@@ -32,7 +32,9 @@ def test_incremental_run_equals_batch_silver_and_rerun_adds_nothing(spark, sf001
     expected = {(r.dataset, r.rule): r.violations for r in sp.quality_rule_counts(spark, sf001).collect()}
     assert recorded == expected
     assert pipeline.quarantine().count() == sp.rejected_bronze_rows(spark, sf001).count()
+    gold_versions = pipeline.store.versions("gold", "gold_monthly_trends")
     pipeline.run()
+    assert pipeline.store.versions("gold", "gold_monthly_trends") == gold_versions
     assert sorted(tuple(r) for r in pipeline.table_counts().collect()) == first
 
 
