@@ -85,15 +85,16 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
             [(*row, batch_id) for row in collected],
             "dataset string, rule string, action string, violations bigint, batch_id bigint",
         )
-        store.append("quality", f"{spec.dataset}_rule_counts", counts.coalesce(1))
-        store.append(
-            "quality", f"{spec.dataset}_rejected_rows",
-            rejected_rows(clean, spec.rules, spec.dataset).select(
-                "dataset", "failed_rules", F.array(*[F.col(k).cast("string") for k in spec.keys]).alias("record_key"),
-                *[c for c in ("_ingestion_time", "_source_file", "_kafka_offset") if c in spec.columns],
-            ),
+        quarantine = rejected_rows(clean, spec.rules, spec.dataset).select(
+            "dataset", "failed_rules", F.array(*[F.col(k).cast("string") for k in spec.keys]).alias("record_key"),
+            *[c for c in ("_ingestion_time", "_source_file", "_kafka_offset") if c in spec.columns],
         )
-        _commit(store, table, winners, batch_id, lambda: current_silver(store, spec, table))
+        # Independent writes once the gate has passed: run them as concurrent jobs.
+        run_all([
+            lambda: store.append("quality", f"{spec.dataset}_rule_counts", counts.coalesce(1)),
+            lambda: store.append("quality", f"{spec.dataset}_rejected_rows", quarantine),
+            lambda: _commit(store, table, winners, batch_id, lambda: current_silver(store, spec, table)),
+        ])
     finally:
         clean.unpersist()
 
