@@ -155,3 +155,18 @@ def test_duplicate_counts_distinguish_null_empty_and_text(spark):
     df = spark.createDataFrame(rows, "c1 string, c2 string")
     r = _duplicate_counts(df, "t").first()
     assert (r.total_rows, r.distinct_rows, r.duplicate_rows) == (10, 8, 2)
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b"])),
+                               st.one_of(st.none(), st.integers(-2, 200))), min_size=0, max_size=20))
+def test_kept_and_rejected_partition_the_input(spark, rows):
+    rules = (Rule("non_null_id", "id IS NOT NULL", "drop"), Rule("positive", "v > 0", "drop"),
+             Rule("small", "v < 100", "warn"))
+    df = spark.createDataFrame(rows, "id string, v int")
+    kept = enforce(df, rules, "d").collect()
+    rejected = rejected_rows(df, rules, "d").collect()
+    assert len(kept) + len(rejected) == len(rows)
+    counts = {r.rule: r.violations for r in violation_counts(df, rules, "d").collect()}
+    assert counts["non_null_id"] == sum(1 for r in rejected if "non_null_id" in r.failed_rules)
+    assert counts["positive"] == sum(1 for r in rejected if "positive" in r.failed_rules)
