@@ -303,3 +303,21 @@ def stored_gold_monthly_trends(spark: SparkSession, location: str) -> DataFrame:
 
 def stored_gold_payment_breakdown(spark: SparkSession, location: str) -> DataFrame:
     return _stored_gold(spark, location, "gold_payment_breakdown")
+
+
+def stream_rule_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Violations per rule and micro-batch as recorded by one triggered run of the change flows."""
+    pipeline = fresh_pipeline(spark, location, "stream-rule-counts")
+    pipeline.run_bronze()
+    pipeline.run_silver()
+    return pipeline.rule_counts()
+
+
+def _stream_rule_counts_sql() -> str:
+    from shoplake.plans.stream_profile import QUALITY_RULE_COUNTS_SQL
+
+    # One trigger over files that have all landed is one micro-batch, numbered 0.
+    return f"SELECT *, CAST(0 AS BIGINT) AS batch_id FROM ({QUALITY_RULE_COUNTS_SQL})"
+
+
+STREAM_RULE_COUNTS_SQL = _stream_rule_counts_sql()

@@ -234,3 +234,9 @@ def test_live_topic_ingest_round_trips_every_record(spark, sf001):
     assert normalized_rows(landed.select(*fields).collect()) == normalized_rows(decoded.select(*fields).collect())
     assert landed.filter("_source_file IS NOT NULL").count() == 0
     assert landed.filter("_ingestion_time <> _kafka_timestamp").count() == 0
+
+
+def test_stream_rule_counts_record_one_batch(spark, sf001):
+    from shoplake.streaming.pipeline import STREAM_RULE_COUNTS_SQL, stream_rule_counts
+
+    assert_same_rows(stream_rule_counts(spark, sf001), duck_connect(sf001), STREAM_RULE_COUNTS_SQL)
