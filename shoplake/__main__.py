@@ -26,8 +26,10 @@ def report_functions() -> dict:
     out = {}
     for module in (stream_profile, reports):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "location"] and not name.startswith("_"):
+            params = list(inspect.signature(fn).parameters.values())
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if (fn.__module__ == module.__name__ and [p.name for p in params[:2]] == ["spark", "location"]
+                    and rest_optional and not name.startswith("_")):
                 out[name] = fn
     return out
 

@@ -10,3 +10,4 @@ def test_report_names():
     assert {"gold_revenue_by_category", "payment_reconciliation", "quality_rule_counts",
             "review_response_times", "silver_orders"} <= names
     assert not any(n.startswith("_") for n in names)
+    assert "stream_silver" not in names and "stream_bronze" not in names
