@@ -140,7 +140,7 @@ def _linked(texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     """Links of each item to the smallest id of its component within its part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _runs(batches, ["component", "part"]):
+        for group in runs_of(batches, ["component", "part"]):
             ids = group["id"].to_numpy()
             roots = _components_of(group["text"], sets_of, percent)
             lowest = np.full(len(ids), np.iinfo(np.int64).max)
@@ -154,7 +154,7 @@ def _linked(texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     )
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+def runs_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Cut sorted batches into one table per combination of keys."""
     held: list[pa.RecordBatch] = []
     last = None
