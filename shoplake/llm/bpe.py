@@ -44,7 +44,8 @@ class Vocabulary:
         ids = model["vocab"]
         self.special = {x["content"]: x["id"] for x in file["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.pieces = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # No part of the pattern ever gives characters back, so saying so changes only the speed.
+        self.pieces = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace("]+", "]++"))
         self.size = max([*ids.values(), *self.special.values()]) + 1
         self.names = [b""] * self.size
         for name, i in [*ids.items(), *self.special.items()]:
@@ -91,7 +92,9 @@ class _PairIndex:
 
     def lowest(self) -> tuple[int, np.ndarray]:
         rank = heapq.heappop(self.active)
-        return rank, np.unique(np.concatenate(self.lists.pop(rank)))
+        positions = np.concatenate(self.lists.pop(rank))
+        positions.sort()
+        return rank, positions[np.diff(positions, prepend=-1) > 0]
 
 
 def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +140,14 @@ def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> tuple[np.ndarr
     return token[:n][alive], np.bincount(piece[alive], minlength=len(pieces))
 
 
+class _Codes(dict):
+    """Numbers strings in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = code = len(self)
+        return code
+
+
 class Encoder:
     """Encodes and decodes texts, remembering the word pieces it has met."""
 
@@ -146,7 +157,7 @@ class Encoder:
 
     def _forget(self) -> None:
         special = self.vocabulary.special
-        self.codes = {name: code for code, name in enumerate(special)}
+        self.codes = _Codes((name, code) for code, name in enumerate(special))
         self.tokens = np.array(list(special.values()), np.int32)
         self.counts = np.ones(len(special), np.int64)
 
@@ -166,10 +177,11 @@ class Encoder:
         """Token ids of each text; a null text has none."""
         if len(self.codes) > KNOWN_PIECES:
             self._forget()
-        codes, known, coded = self.codes, len(self.codes), []
+        codes, known = self.codes, len(self.codes)
+        coded = []
         for text in texts:
             pieces = self._pieces(text or "")
-            coded.append(np.array([codes.setdefault(p, len(codes)) for p in pieces], np.int64))
+            coded.append(np.fromiter(map(codes.__getitem__, pieces), np.int64, len(pieces)))
         if len(codes) > known:
             new = [p.encode() for p in list(codes)[known:]]
             tokens, counts = encode_pieces(self.vocabulary, new)

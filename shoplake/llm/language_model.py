@@ -14,9 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.fitting import in_fold
 from shoplake.llm.near_groups import runs_of
 from shoplake.llm.scratch import stored
 from shoplake.llm.words import VISIBLE, find_words, mix, text_blocks
@@ -52,11 +53,6 @@ class _Tokens(NamedTuple):
     opens: np.ndarray
 
 
-def held_out(folds: int, fold: int) -> Column:
-    """Whether a row's crc32(doc_id as text) leaves the remainder `fold`; false without a doc_id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 def _tokens(texts: pa.ChunkedArray) -> _Tokens:
     """Word keys are even, pair keys odd; a document's first token has its end token before it."""
     rows, words = [], []
@@ -241,7 +237,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     size = documents.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     blocks, ranges = -(-size // BLOCK_CHARS) or 1, -(-size // RANGE_CHARS) or 1
     dealt = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", held_out(FOLDS, HELD_OUT_FOLD).alias("held_out"),
+        F.col("doc_id").cast("long").alias("doc_id"), "text", in_fold(FOLDS, HELD_OUT_FOLD).alias("held_out"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"),
     )
     asked = dealt.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_ask(ranges), "block long, range long, keys binary, counts binary")
