@@ -1,6 +1,6 @@
 """Command line: run the batch profile, a stream-profile trigger, or one report.
 
-    python -m shoplake batch  --landing DIR --root DIR
+    python -m shoplake batch  --landing DIR --root DIR [--csv]
     python -m shoplake stream --landing DIR --root DIR [--csv]
     python -m shoplake report NAME --landing DIR [--out DIR] [--show N]
 
@@ -45,7 +45,7 @@ def main(argv=None) -> None:
         p.add_argument("--master", default=None)
     for p in (batch, stream):
         p.add_argument("--root", required=True, help="folder for tables and checkpoints")
-    stream.add_argument("--csv", action="store_true", help="landing files are CSV")
+        p.add_argument("--csv", action="store_true", help="landing files are CSV")
     report.add_argument("name", choices=sorted(report_functions()))
     report.add_argument("--out", default=None, help="write the report as Parquet here")
     report.add_argument("--show", type=int, default=20)
@@ -54,7 +54,7 @@ def main(argv=None) -> None:
     spark = build_session(master=args.master)
     if args.command == "batch":
         store = TableStore(spark, args.root)
-        jobs.run_daily(store, args.landing)
+        jobs.run_daily(store, args.landing, csv=args.csv)
         jobs.table_counts(store).show(50, truncate=False)
     elif args.command == "stream":
         pipeline = StreamPipeline(spark, args.root, args.landing, csv=args.csv)

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shapes.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,9 +33,10 @@ def normalized(c: str | Column) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    """Decimal text to double; outer spaces ignored, anything else NULL."""
+    """Decimal text to double; outer spaces ignored, anything else (or too large a number) NULL."""
     s = F.trim(_col(c))
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def parse_int(c: str | Column) -> Column:

@@ -97,9 +97,9 @@ def run_batch_gold(store: TableStore, clock: Column | None = None) -> None:
              for n, r in bp.gold_reports(silver, clock).items()])
 
 
-def run_daily(store: TableStore, location: str) -> None:
-    """Ingest, then silver, then gold; an exception stops the later steps."""
-    ingest_landed(store, location)
+def run_daily(store: TableStore, location: str, csv: bool = False) -> None:
+    """Ingest landed tables or CSV files, then silver, then gold; an exception stops the later steps."""
+    (ingest_landing_dir if csv else ingest_landed)(store, location)
     run_batch_silver(store)
     run_batch_gold(store)
 

@@ -579,7 +579,7 @@ def _duplicate_counts(df: DataFrame, feed: str) -> DataFrame:
     feeds with long free text.  The partial aggregation collapses repeats
     before the shuffle.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
     return (
         df.groupBy(digest.alias("_row"))
         .agg(F.count(F.lit(1)).alias("_n"))

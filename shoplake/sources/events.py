@@ -21,7 +21,10 @@ ORDER_SCHEMA = StructType([StructField(c, StringType(), True) for c in ORDER_FIE
 
 def decode_order_events(records: DataFrame) -> DataFrame:
     """Eight order fields plus ``_kafka_timestamp``, ``_kafka_partition``, ``_kafka_offset``."""
-    parsed = F.from_json(F.col("value").cast("string"), ORDER_SCHEMA, {"mode": "PERMISSIVE"})
+    text = F.col("value").cast("string")
+    # The parser stops after the first object, so what follows it is checked here.
+    whole = F.when(text.rlike(r"\}\s*\z"), text)
+    parsed = F.from_json(whole, ORDER_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     return records.select(
         *[parsed.getField(c).alias(c) for c in ORDER_FIELDS],
         F.col("timestamp").alias("_kafka_timestamp"),

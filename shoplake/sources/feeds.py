@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 LINEAGE = ("_ingestion_time", "_source_file")
 
@@ -130,9 +130,14 @@ def landing_folder(location) -> str:
     return getattr(location, "landing_dir", location)
 
 
+def landed_paths(location, table: str) -> str:
+    """Where a landed table lies: every file, or folder of part files, named ``*<table>.parquet``."""
+    return f"{landing_folder(location).rstrip('/')}/*{table}.parquet"
+
+
 def landed_table(spark: SparkSession, location, table: str) -> DataFrame:
-    """The raw landed table ``<location>/<table>.parquet`` as stored."""
-    return spark.read.parquet(f"{landing_folder(location).rstrip('/')}/{table}.parquet")
+    """The raw landed table as stored, all its files together."""
+    return spark.read.parquet(landed_paths(location, table))
 
 
 def to_bronze(landed: DataFrame) -> DataFrame:
@@ -159,14 +164,18 @@ def landed_feed(
     return to_bronze(landed)
 
 
-def _csv_reader(reader, feed: Feed | None, multi_line: bool):
+#: Feeds whose texts may hold line breaks. Files of the others can be read in parts.
+_WITH_LINE_BREAKS = ("order_reviews", "shop_customers")
+
+
+def _csv_reader(reader, feed: Feed, strict_header: bool = True):
     reader = (
         reader.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", multi_line)
+        .option("multiLine", feed.table in _WITH_LINE_BREAKS)
         .option("escape", '"')
     )
-    if feed is not None:
+    if strict_header:
         # Names bind by header, never by position: a file with reordered or
         # missing columns is rejected instead of shifting values.
         reader = reader.schema(feed.text_schema()).option("enforceSchema", False)
@@ -187,24 +196,34 @@ def read_landing_csv(
     directory: str,
     feed: Feed,
     clock: Column | None = None,
-    multi_line: bool = True,
     strict_header: bool = True,
 ) -> DataFrame:
     """Batch read of every file of ``feed`` in a landing directory, as bronze rows.
 
     ``_source_file`` is the real file name; ``_ingestion_time`` is ``clock``
-    (default: the load time).  With ``strict_header=False`` the header decides
-    the columns and any extra column passes through.
+    (default: the load time).  With ``strict_header=False`` each file's own
+    header names its columns: their order may differ, missing ones are NULL and
+    extra ones pass through.
     """
-    reader = _csv_reader(spark.read, feed if strict_header else None, multi_line)
-    df = reader.option("pathGlobFilter", feed.glob).csv(directory)
-    return _stamp(df, clock)
+    if strict_header:
+        return _stamp(_csv_reader(spark.read, feed).option("pathGlobFilter", feed.glob).csv(directory), clock)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", feed.glob).load(directory).select("path").collect()
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        header = _csv_reader(spark.read, feed, strict_header=False).csv(file.path).columns
+        by_header.setdefault(tuple(header), []).append(file.path)
+    lineage = [StructField("_ingestion_time", TimestampType()), StructField("_source_file", StringType())]
+    rows = spark.createDataFrame([], StructType([*feed.text_schema().fields, *lineage]))
+    for paths in by_header.values():
+        part = _stamp(_csv_reader(spark.read, feed, strict_header=False).csv(paths), clock)
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows
 
 
 def stream_landing_csv(
-    spark: SparkSession, directory: str, feed: Feed, clock: Column | None = None, multi_line: bool = True
+    spark: SparkSession, directory: str, feed: Feed, clock: Column | None = None
 ) -> DataFrame:
     """Streaming read of new files of ``feed`` in a landing directory, as bronze rows."""
-    reader = _csv_reader(spark.readStream, feed, multi_line)
+    reader = _csv_reader(spark.readStream, feed)
     df = reader.option("pathGlobFilter", feed.glob).csv(directory)
     return _stamp(df, clock)

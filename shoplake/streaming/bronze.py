@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 
 from shoplake.plans.bronze import events_as_bronze_orders, files_as_bronze_orders
 from shoplake.sources.events import decode_order_events, read_order_topic_stream
-from shoplake.sources.feeds import FEEDS, LINEAGE, ORDER_TOPIC_TABLE, stream_landing_csv, to_bronze
+from shoplake.sources.feeds import FEEDS, LINEAGE, ORDER_TOPIC_TABLE, landed_paths, stream_landing_csv, to_bronze
 from shoplake.sources.tables import TableStore, path_exists, touch
 
 # Stream-profile bronze table per feed.
@@ -40,6 +40,8 @@ BRONZE_TABLES = {
     "products": "bronze_products",
 }
 
+#: Flows that may feed each bronze table, now or later.
+BRONZE_FLOWS = {name: ("files", "events") if name == "orders" else ("files",) for name in BRONZE_TABLES}
 
 TOPIC_RECORD_SCHEMA = StructType([
     StructField("key", BinaryType()),
@@ -74,12 +76,8 @@ def bronze_schema(name: str) -> StructType:
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """New ``*<table>.parquet`` files of a landing directory as a stream (none need exist yet)."""
-    return (
-        spark.readStream.schema(landed_schema(table))
-        .option("pathGlobFilter", f"*{table}.parquet")
-        .parquet(landing_dir)
-    )
+    """New files of a landed table as a stream, found as in a batch read (none need exist yet)."""
+    return spark.readStream.schema(landed_schema(table)).parquet(landed_paths(landing_dir, table))
 
 
 def _shape(name: str, bronze: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ progress are left behind untouched and nothing from them is reused.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from shoplake.plans.bronze import BRONZE_ORDER_COLUMNS
 from shoplake.plans.silver import SPECS
 from shoplake.session import run_all
 from shoplake.sources.feeds import FEEDS, LINEAGE
-from shoplake.sources.tables import TableStore, new_run_root, path_exists
+from shoplake.sources.tables import TableStore, new_run_root
 from shoplake.streaming.bronze import BRONZE_TABLES, bronze_schema, run_bronze, run_flow, topic_flow
 from shoplake.streaming.silver import (
     SILVER_TABLES,
@@ -32,6 +33,9 @@ from shoplake.streaming.silver import (
 
 GOLD_TABLES = ("gold_revenue_by_category", "gold_revenue_by_region", "gold_monthly_trends", "gold_payment_breakdown")
 
+#: Names the silver versions that the gold reports were last built from.
+BUILT_FROM = "built_from"
+
 
 class StreamPipeline:
     """Tables and checkpoints of one stream-profile deployment under ``root``, fed from ``landing_dir``."""
@@ -78,31 +82,27 @@ class StreamPipeline:
         return {t: (self.store.versions("silver", t), self.store.deltas("silver", t)) for t in SILVER_TABLES.values()}
 
     def run(self) -> None:
-        """One triggered run: bronze, then silver, then gold (skipped when no silver table changed)."""
+        """One triggered run: bronze, then silver, then gold (skipped if built from the same silver)."""
         self.run_bronze()
-        before = self._silver_state()
         self.run_silver()
-        if before == self._silver_state() and all(self.store.exists("gold", t) for t in GOLD_TABLES):
+        state = json.dumps(self._silver_state(), sort_keys=True)
+        if self.store.exists("gold", BUILT_FROM) and self.store.read("gold", BUILT_FROM).first()["silver_state"] == state:
             return
         self.run_gold()
+        built = self.store.spark.createDataFrame([(state,)], "silver_state string")
+        self.store.overwrite("gold", BUILT_FROM, built.coalesce(1))
 
     def rule_counts(self) -> DataFrame:
         """Violations per rule and micro-batch, as recorded by the change flows."""
-        parts = [
-            self.store.read_appended("quality", f"{SPECS[n].dataset}_rule_counts")
-            for n in SILVER_TABLES
-            if path_exists(self.store.spark, self.store.path("quality", f"{SPECS[n].dataset}_rule_counts"))
-        ]
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        return self._quality("rule_counts")
 
     def quarantine(self) -> DataFrame:
         """Bronze rows the change flows dropped, with the broken rules."""
-        parts = [
-            self.store.read_appended("quality", f"{SPECS[n].dataset}_rejected_rows")
-            for n in SILVER_TABLES
-            if path_exists(self.store.spark, self.store.path("quality", f"{SPECS[n].dataset}_rejected_rows"))
-        ]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return self._quality("rejected_rows")
+
+    def _quality(self, kind: str) -> DataFrame:
+        parts = [self.store.read_parts("quality", f"{SPECS[n].dataset}_{kind}")[1] for n in SILVER_TABLES]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [p for p in parts if p is not None])
 
     def bronze(self, name: str) -> DataFrame:
         columns = BRONZE_ORDER_COLUMNS if name == "orders" else (*FEEDS[name].columns, *LINEAGE)

@@ -4,8 +4,7 @@ Every micro-batch of new bronze rows is cleaned and checked; all rules are
 counted in one pass over the persisted batch, and a fail-rule violation stops
 the query *before* silver is written (the batch stays uncommitted, so a rerun
 fails again until the input is fixed).  Violation counts and dropped rows are
-appended to per-dataset quality tables (one directory per writer, since
-concurrent appends to one directory would collide).
+stored in per-dataset quality tables, one folder per batch, before silver is.
 
 Storage is merge-on-read: the first batch commits a base version; each later
 batch commits only its own winners per key as a delta named by the batch id,
@@ -34,8 +33,8 @@ from shoplake.operators.quality import (
 )
 from shoplake.plans.silver import SPECS, SilverSpec, cleaned
 from shoplake.session import run_all
-from shoplake.sources.tables import TableStore
-from shoplake.streaming.bronze import BRONZE_TABLES, bronze_schema
+from shoplake.sources.tables import TableStore, make_folder
+from shoplake.streaming.bronze import BRONZE_FLOWS, BRONZE_TABLES, bronze_schema
 
 SILVER_TABLES = {name: f"silver_{name}" for name in BRONZE_TABLES}
 COMPACT_EVERY = 8
@@ -43,13 +42,19 @@ KEPT = "_kept"
 
 
 def bronze_stream(store: TableStore, name: str) -> DataFrame | None:
-    """All flows of a bronze table as one stream of committed files; None before any flow ran."""
+    """All flows of a bronze table as one stream of committed files; None before any flow ran.
+
+    A flow that hasn't run yet takes part as an empty folder: a checkpoint keeps
+    to the sources it began with, so the flow could not join later.
+    """
     table = BRONZE_TABLES[name]
-    flows = store.flows("bronze", table)
-    if not flows:
+    if not store.flows("bronze", table):
         return None
     schema = bronze_schema(name)
-    streams = [store.spark.readStream.schema(schema).parquet(store.flow_path("bronze", table, f)) for f in flows]
+    paths = [store.flow_path("bronze", table, flow) for flow in BRONZE_FLOWS[name]]
+    for path in paths:
+        make_folder(store.spark, path)
+    streams = [store.spark.readStream.schema(schema).parquet(path) for path in paths]
     return reduce(lambda a, b: a.unionByName(b), streams)
 
 
@@ -71,6 +76,12 @@ def _commit(store: TableStore, table: str, rows: DataFrame, batch_id: int, view)
         store.write_version("silver", table, view(), version=batch_id)
 
 
+def _record(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Store a batch's quality rows once, however often the batch is repeated."""
+    if batch_id not in store.deltas("quality", name):
+        store.write_delta("quality", name, rows, batch_id)
+
+
 def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFrame, batch_id: int) -> None:
     """Check one micro-batch, then commit its winners per key."""
     if store.has_batch("silver", table, batch_id):
@@ -89,12 +100,12 @@ def apply_batch(store: TableStore, spec: SilverSpec, table: str, batch: DataFram
             "dataset", "failed_rules", F.array(*[F.col(k).cast("string") for k in spec.keys]).alias("record_key"),
             *[c for c in ("_ingestion_time", "_source_file", "_kafka_offset") if c in spec.columns],
         )
-        # Independent writes once the gate has passed: run them as concurrent jobs.
         run_all([
-            lambda: store.append("quality", f"{spec.dataset}_rule_counts", counts.coalesce(1)),
-            lambda: store.append("quality", f"{spec.dataset}_rejected_rows", quarantine),
-            lambda: _commit(store, table, winners, batch_id, lambda: current_silver(store, spec, table)),
+            lambda: _record(store, f"{spec.dataset}_rule_counts", counts.coalesce(1), batch_id),
+            lambda: _record(store, f"{spec.dataset}_rejected_rows", quarantine, batch_id),
         ])
+        # Silver comes last: once it is stored, a repeated batch is skipped as a whole.
+        _commit(store, table, winners, batch_id, lambda: current_silver(store, spec, table))
     finally:
         clean.unpersist()
 
