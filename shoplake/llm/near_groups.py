@@ -73,8 +73,8 @@ def near_groups(sketches: DataFrame, texts: DataFrame, sets_of: SetsOf, percent:
 
 
 def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
-    # Both uses of `keys` read the same shuffle.
-    keys = sketches.select("id", F.explode("bands").alias("key")).repartition("key")
+    # Both uses of `keys` read the same shuffle. Without the filter the join adds one to its own use only, and Spark shuffles twice.
+    keys = sketches.select("id", F.explode("bands").alias("key")).filter("id IS NOT NULL AND key IS NOT NULL").repartition("key")
     ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     pairs = (
         keys.join(ends, "key")
