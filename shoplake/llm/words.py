@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+#: Small enough for the arrays of a block to stay in the processor's cache.
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -103,7 +104,7 @@ def letter_hashes(data: np.ndarray, lower: bool = True) -> np.ndarray:
 
 def powers(size: int, inverse: bool = False) -> np.ndarray:
     """The hash base to the powers 0, 1, ... modulo 2**64, or their inverses; `size` of them at least."""
-    return _powers(max(BLOCK_BYTES + 1, 1 << int(size).bit_length()), inverse)
+    return _powers(max(4 * BLOCK_BYTES + 1, 1 << int(size).bit_length()), inverse)
 
 
 @lru_cache(maxsize=4)
