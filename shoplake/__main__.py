@@ -1,12 +1,13 @@
 """Command line: run the batch profile, a stream-profile trigger, or one report.
 
     python -m shoplake batch  --landing DIR --root DIR [--csv]
-    python -m shoplake stream --landing DIR --root DIR [--csv]
+    python -m shoplake stream --landing DIR --root DIR [--csv] [--full-refresh]
     python -m shoplake report NAME --landing DIR [--out DIR] [--show N]
 
 ``--root`` is where tables and checkpoints live (shared storage on a
 cluster); rerunning ``stream`` with the same root processes only new
-arrivals.  ``report`` names are the functions of
+arrivals, and ``--full-refresh`` rebuilds all its tables from the landed
+files.  ``report`` names are the functions of
 :mod:`shoplake.plans.stream_profile` and :mod:`shoplake.plans.reports` that
 take a session and a landing folder.
 """
@@ -19,7 +20,7 @@ import inspect
 from shoplake.plans import jobs, reports, stream_profile
 from shoplake.session import build_session
 from shoplake.sources.tables import TableStore
-from shoplake.streaming.pipeline import StreamPipeline
+from shoplake.streaming.pipeline import StreamPipeline, full_refresh
 
 
 def report_functions() -> dict:
@@ -46,6 +47,7 @@ def main(argv=None) -> None:
     for p in (batch, stream):
         p.add_argument("--root", required=True, help="folder for tables and checkpoints")
         p.add_argument("--csv", action="store_true", help="landing files are CSV")
+    stream.add_argument("--full-refresh", action="store_true", help="rebuild all tables from the sources")
     report.add_argument("name", choices=sorted(report_functions()))
     report.add_argument("--out", default=None, help="write the report as Parquet here")
     report.add_argument("--show", type=int, default=20)
@@ -58,7 +60,10 @@ def main(argv=None) -> None:
         jobs.table_counts(store).show(50, truncate=False)
     elif args.command == "stream":
         pipeline = StreamPipeline(spark, args.root, args.landing, csv=args.csv)
-        pipeline.run()
+        if args.full_refresh:
+            full_refresh(pipeline)
+        else:
+            pipeline.run()
         pipeline.table_counts().show(50, truncate=False)
     else:
         df = report_functions()[args.name](spark, args.landing)

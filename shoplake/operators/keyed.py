@@ -53,18 +53,18 @@ def anti_join_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
 
 
 def left_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """``rows`` left-joined to ``lookup`` on ``key``; rows with a NULL key bypass the join.
+    """``rows`` left-joined to ``lookup`` on the text column ``key``; a NULL key finds nothing.
 
-    A NULL key never matches, yet in a shuffled join all NULL-key rows land in
-    one partition; routing them around the join keeps a large NULL group from
-    becoming one oversized task.  ``lookup`` must hold one row per key.
+    In a shuffled join all NULL-key rows would land in one partition.  Here
+    they are dealt by a hash of their other columns, so a large NULL group
+    spreads over all tasks.  ``lookup`` must hold one row per key.
     """
     extra = [c for c in lookup.columns if c != key]
-    known = rows.filter(F.col(key).isNotNull()).join(lookup, key, "left")
-    unknown = rows.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra]
-    )
-    return known.unionByName(unknown)
+    others = F.xxhash64(*[F.col(c) for c in rows.columns if c != key]).cast("string")
+    dealt = rows.withColumn("_dealt_by", F.coalesce(F.col(key), others))
+    found = lookup.select(F.col(key).alias("_found_key"), *extra)
+    match = (F.col("_dealt_by") == F.col("_found_key")) & F.col(key).isNotNull()
+    return dealt.join(found, match, "left").select(*rows.columns, *extra)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

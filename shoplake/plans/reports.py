@@ -606,14 +606,13 @@ def raw_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
 
 def _orphans(rows: DataFrame, key: str, parents: DataFrame, parent_key: str, check: str) -> DataFrame:
     hits = parents.select(F.col(parent_key).alias(key), F.lit(True).alias("_found")).distinct()
-    return (
-        left_lookup(rows.select(key), hits, key)
-        .agg(
-            F.count_if(F.col("_found").isNull()).cast("long").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("checked_rows"),
-        )
-        .select(F.lit(check).alias("check"), "orphan_rows", "checked_rows")
-    )
+    # One row per key, NULL included, goes into the join, however many rows refer to it.
+    references = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(hits, key, "left")
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+    return references.agg(
+        total(F.when(F.col("_found").isNull(), F.col("_rows"))).alias("orphan_rows"),
+        total(F.col("_rows")).alias("checked_rows"),
+    ).select(F.lit(check).alias("check"), "orphan_rows", "checked_rows")
 
 
 def orphan_references(spark: SparkSession, location: str) -> DataFrame:

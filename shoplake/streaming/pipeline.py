@@ -4,8 +4,8 @@ A :class:`StreamPipeline` keeps its tables and checkpoints under one root.  A
 triggered run processes whatever has arrived and stops; running again later
 picks up only new arrivals.  Gold is recomputed from the silver snapshot only
 after every silver table has committed, and if a fail rule trips no silver or
-gold table changes.  A full refresh starts a new root: earlier targets and
-progress are left behind untouched and nothing from them is reused.
+gold table changes.  A full refresh builds a new generation of all tables and
+checkpoints under the same root and switches to it once it is complete.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shoplake.plans.bronze import BRONZE_ORDER_COLUMNS
 from shoplake.plans.silver import SPECS
 from shoplake.session import run_all
 from shoplake.sources.feeds import FEEDS, LINEAGE
-from shoplake.sources.tables import TableStore, new_run_root
+from shoplake.sources.tables import TableStore, list_children, new_run_root, path_exists, touch
 from shoplake.streaming.bronze import BRONZE_TABLES, bronze_schema, run_bronze, run_flow, topic_flow
 from shoplake.streaming.silver import (
     SILVER_TABLES,
@@ -31,18 +31,41 @@ from shoplake.streaming.silver import (
     run_silver,
 )
 
-GOLD_TABLES = ("gold_revenue_by_category", "gold_revenue_by_region", "gold_monthly_trends", "gold_payment_breakdown")
+#: Each gold report with the silver datasets it reads.
+GOLD_TABLES = {
+    "gold_revenue_by_category": ("order_items", "orders", "products"),
+    "gold_revenue_by_region": ("order_items", "orders", "customers"),
+    "gold_monthly_trends": ("order_items", "orders"),
+    "gold_payment_breakdown": ("order_payments", "orders"),
+}
+_REPORTS = {
+    "gold_revenue_by_category": gold.revenue_by_category,
+    "gold_revenue_by_region": gold.revenue_by_region,
+    "gold_monthly_trends": gold.monthly_trends,
+    "gold_payment_breakdown": gold.payment_breakdown,
+}
 
 #: Names the silver versions that the gold reports were last built from.
 BUILT_FROM = "built_from"
 
+#: Folder for the generations that full refreshes build, and the marker of a complete one.
+GENERATIONS, COMPLETE = "generations", "_COMPLETE"
+
+
+def current_root(spark: SparkSession, root: str) -> str:
+    """The newest complete generation of a deployment; its root itself before any full refresh."""
+    folder = f"{root}/{GENERATIONS}"
+    complete = [g for g in list_children(spark, folder) if path_exists(spark, f"{folder}/{g}/{COMPLETE}")]
+    return f"{folder}/{complete[-1]}" if complete else root
+
 
 class StreamPipeline:
     """Tables and checkpoints of one stream-profile deployment under ``root``, fed from ``landing_dir``."""
 
     def __init__(self, spark: SparkSession, root: str, landing_dir: str, kafka_options: dict[str, str] | None = None,
                  csv: bool = False):
-        self.store = TableStore(spark, root)
+        self.root = root.rstrip("/")
+        self.store = TableStore(spark, current_root(spark, self.root))
         self.landing_dir = landing_dir
         self.kafka_options = kafka_options
         self.csv = csv
@@ -67,14 +90,9 @@ class StreamPipeline:
             raise FileNotFoundError(self.store.path("silver", SILVER_TABLES[name]))
         return rows
 
-    def run_gold(self) -> None:
-        items, orders = self.silver("order_items"), self.silver("orders")
-        reports = {
-            "gold_revenue_by_category": gold.revenue_by_category(items, orders, self.silver("products")),
-            "gold_revenue_by_region": gold.revenue_by_region(items, orders, self.silver("customers")),
-            "gold_monthly_trends": gold.monthly_trends(items, orders),
-            "gold_payment_breakdown": gold.payment_breakdown(self.silver("order_payments"), orders),
-        }
+    def run_gold(self, names=tuple(GOLD_TABLES)) -> None:
+        silver = {name: self.silver(name) for name in {n for report in names for n in GOLD_TABLES[report]}}
+        reports = {name: _REPORTS[name](*[silver[n] for n in GOLD_TABLES[name]]) for name in names}
         # A report has one row per category, state, month or payment type: one file each.
         run_all([lambda n=n, r=r: self.store.overwrite("gold", n, r.coalesce(1)) for n, r in reports.items()])
 
@@ -132,12 +150,23 @@ def fresh_pipeline(spark: SparkSession, landing_dir: str, label: str) -> StreamP
     return StreamPipeline(spark, new_run_root(spark, label), landing_dir)
 
 
-def full_refresh(pipeline: StreamPipeline, label: str = "stream-refresh") -> StreamPipeline:
-    """Rebuild everything from the sources in a new root, then run once."""
-    refreshed = StreamPipeline(pipeline.store.spark, new_run_root(pipeline.store.spark, label),
-                               pipeline.landing_dir, pipeline.kafka_options, pipeline.csv)
-    refreshed.run()
-    return refreshed
+def full_refresh(pipeline: StreamPipeline) -> StreamPipeline:
+    """Rebuild all tables and progress of a deployment from its sources, under the same root.
+
+    The new generation becomes current when its first run has ended; after a
+    failed refresh the old tables stay current. Old generations are kept.
+    """
+    spark, folder = pipeline.store.spark, f"{pipeline.root}/{GENERATIONS}"
+    started = list_children(spark, folder)
+    generation = f"{folder}/{int(started[-1]) + 1 if started else 1:08d}"
+    previous, pipeline.store = pipeline.store, TableStore(spark, generation)
+    try:
+        pipeline.run()
+        touch(spark, f"{generation}/{COMPLETE}")
+    except BaseException:
+        pipeline.store = previous
+        raise
+    return pipeline
 
 
 # -- one-shot queries ---------------------------------------------------------
@@ -184,14 +213,14 @@ def stream_full_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 def live_topic_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Order-topic records landed to bronze by the topic flow, earliest offsets first.
+    """Order-topic records landed to bronze by the topic flow, read from the earliest offset on.
 
     Against a broker, pass :func:`shoplake.sources.events.kafka_options` to
     :class:`StreamPipeline`; here the topic's landed records are the source.
     """
     pipeline = fresh_pipeline(spark, location, "live-topic")
     run_flow(pipeline.store, BRONZE_TABLES["orders"], "events", topic_flow(spark, location))
-    return pipeline.bronze("orders").orderBy("_kafka_timestamp", "_kafka_offset")
+    return pipeline.bronze("orders")
 
 
 # ---------------------------------------------------------------------------
@@ -284,7 +313,9 @@ def _gold_order(name: str):
 
 def _stored_gold(spark: SparkSession, location: str, name: str) -> DataFrame:
     pipeline = fresh_pipeline(spark, location, f"stream-{name}")
-    pipeline.run()
+    pipeline.run_bronze(GOLD_TABLES[name])
+    pipeline.run_silver(GOLD_TABLES[name])
+    pipeline.run_gold([name])
     return pipeline.store.read("gold", name).orderBy(*_gold_order(name))
 
 

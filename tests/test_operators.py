@@ -137,7 +137,7 @@ def test_kept_plus_rejected_is_everything(spark, sf001):
         assert clean.filter(F.lit(True)).count() == stream_bronze(spark, sf001, name).count()
 
 
-def test_left_lookup_matches_left_join_and_bypasses_null_keys(spark):
+def test_left_lookup_matches_left_join_with_null_keys(spark):
     from shoplake.operators.keyed import left_lookup
 
     rows = spark.createDataFrame([("a", 1), (None, 2), ("b", 3), (None, 4)], "k string, v int")

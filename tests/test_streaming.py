@@ -240,3 +240,41 @@ def test_stream_rule_counts_record_one_batch(spark, sf001):
     from shoplake.streaming.pipeline import STREAM_RULE_COUNTS_SQL, stream_rule_counts
 
     assert_same_rows(stream_rule_counts(spark, sf001), duck_connect(sf001), STREAM_RULE_COUNTS_SQL)
+
+
+def test_full_refresh_replaces_the_tables_under_the_same_root(spark, monkeypatch):
+    from shoplake.streaming.pipeline import full_refresh
+
+    # Made-up landing files: the first is withdrawn before the refresh.
+    header = ("product_id,product_category_name,product_name_lenght,product_description_lenght,product_photos_qty,"
+              "product_weight_g,product_length_cm,product_height_cm,product_width_cm\n")
+    landing, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    _write_csv(landing, "d1_products_dataset.csv", header + "p1,casa,10,20,1,100,1,2,3\n")
+
+    def products_only(pipeline):
+        pipeline.run_bronze(["products"])
+        pipeline.run_silver(["products"])
+
+    def stored(pipeline):
+        return sorted(r.product_id for r in pipeline.silver("products").collect())
+
+    monkeypatch.setattr(StreamPipeline, "run", products_only)
+    StreamPipeline(spark, root, landing, csv=True).run()
+    _write_csv(landing, "d1_products_dataset.csv", header + "p2,casa,10,20,1,100,1,2,3\n")
+
+    def failing(pipeline):
+        products_only(pipeline)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(StreamPipeline, "run", failing)
+    pipeline = StreamPipeline(spark, root, landing, csv=True)
+    with pytest.raises(RuntimeError, match="stopped"):
+        full_refresh(pipeline)
+    assert stored(pipeline) == stored(StreamPipeline(spark, root, landing, csv=True)) == ["p1"]
+
+    monkeypatch.setattr(StreamPipeline, "run", products_only)
+    assert stored(full_refresh(pipeline)) == ["p2"]
+    _write_csv(landing, "d3_products_dataset.csv", header + "p3,casa,10,20,1,100,1,2,3\n")
+    later = StreamPipeline(spark, root, landing, csv=True)
+    later.run()
+    assert stored(later) == ["p2", "p3"]
