@@ -30,6 +30,8 @@ from shoplake.llm.words import Block, mix, powers, text_blocks
 CLUSTER_ITEMS = 4000
 #: Items that all parts of a large cluster share.
 SHARED_ITEMS = 16
+#: Small parts are compared together, in tables of about this size.
+TABLE_BYTES = 1 << 21
 
 #: Returns the text number and hash of every set element of a block of texts; may repeat.
 SetsOf = Callable[[Block], tuple[np.ndarray, np.ndarray]]
@@ -140,9 +142,11 @@ def _linked(texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     """Links of each item to the smallest id of its component within its part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs_of(batches, ["component", "part"]):
-            ids = group["id"].to_numpy()
-            roots = _components_of(group["text"], sets_of, percent)
+        for table in runs_of(batches, ["component", "part"], TABLE_BYTES):
+            ids = table["id"].to_numpy()
+            keys = np.stack([table[name].to_numpy() for name in ("component", "part")])
+            part = np.r_[0, np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))]
+            roots = _components_of(table["text"], part, sets_of, percent)
             lowest = np.full(len(ids), np.iinfo(np.int64).max)
             np.minimum.at(lowest, roots, ids)
             yield pa.record_batch({"id": ids, "lead": lowest[roots]})
@@ -154,56 +158,74 @@ def _linked(texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     )
 
 
-def runs_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Cut sorted batches into one table per combination of keys."""
+def runs_of(batches: Iterator[pa.RecordBatch], keys: list[str], least: int = 0) -> Iterator[pa.Table]:
+    """Cut sorted batches into one table per combination of keys.
+
+    With `least`, a table holds further combinations until it has about that many bytes.
+    """
     held: list[pa.RecordBatch] = []
-    last = None
+    size, last = 0, None
     for batch in batches:
         if not batch.num_rows:
             continue
         values = np.stack([batch[k].to_numpy(zero_copy_only=False) for k in keys])
-        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:]):
-            key = values[:, start].tolist()
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = key
+        new = np.r_[bool(held) and values[:, 0].tolist() != last, (values[:, 1:] != values[:, :-1]).any(axis=0)]
+        row_bytes, start = batch.nbytes / batch.num_rows, 0
+        for cut in np.flatnonzero(new).tolist():
+            if size + (cut - start) * row_bytes >= least:
+                yield pa.Table.from_batches([*held, batch.slice(start, cut - start)])
+                held, size, start = [], 0, cut
+        held.append(batch.slice(start))
+        size, last = size + (batch.num_rows - start) * row_bytes, values[:, -1].tolist()
     if held:
         yield pa.Table.from_batches(held)
 
 
-def _components_of(texts: pa.ChunkedArray, sets_of: SetsOf, percent: int) -> np.ndarray:
-    """For each text the number of one text of its component."""
+def _components_of(texts: pa.ChunkedArray, part: np.ndarray, sets_of: SetsOf, percent: int) -> np.ndarray:
+    """For each text the number of one text of its component.
+
+    `part` has the part of each text, counted from 0 in ascending order. Texts
+    are compared within their part only; each step takes one text of every part
+    and compares it with those of its part that no component has yet.
+    """
     rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    salts = mix(np.arange(1, len(texts) + 1, dtype=np.uint64))
     for block in text_blocks(texts):
         row, value = distinct_elements(*sets_of(block))
         rows.append(row + block.first)
-        hashes.append(value)
+        # An element has another code in each part, so that one array can mark those of all parts.
+        hashes.append(value ^ salts[part[rows[-1]]])
     rows, codes = np.concatenate(rows), np.unique(np.concatenate(hashes), return_inverse=True)[1]
     sizes = np.bincount(rows, minlength=len(texts))
     bounds = np.r_[0, np.cumsum(sizes)]
     roots = np.arange(len(texts))
+    marked = np.zeros(codes.max(initial=0) + 1, bool)
     # `open_` holds texts that no component has yet, with their elements next to each other.
     open_ = np.flatnonzero(sizes)
     elements, lengths = codes, sizes[open_]
-    marked = np.zeros(codes.max(initial=0) + 1, bool)
-    waiting: list[int] = []
+    # Texts that have a component but have not been compared with the open ones.
+    waiting = np.zeros(0, np.int64)
     while len(open_):
-        if not waiting:
-            waiting.append(int(open_[0]))
-            elements, open_, lengths = elements[lengths[0] :], open_[1:], lengths[1:]
-            if not len(open_):
-                break
-        pivot = waiting.pop()
-        own = codes[bounds[pivot] : bounds[pivot + 1]]
-        marked[own] = True
+        own = part[open_]
+        first = np.r_[True, own[1:] != own[:-1]]
+        # One text per part: a waiting one or else the first open one, which then finds itself.
+        chosen = np.full(part[-1] + 1, -1)
+        chosen[part[waiting]] = waiting
+        fresh = first & (chosen[own] < 0)
+        chosen[own[fresh]] = open_[fresh]
+        waiting = waiting[chosen[part[waiting]] != waiting]
+        pivots = chosen[own[first]]
+        counts = sizes[pivots]
+        places = np.arange(counts.sum()) + np.repeat(bounds[pivots] - np.cumsum(counts) + counts, counts)
+        marked[codes[places]] = True
         shared = np.add.reduceat(marked[elements], np.r_[0, np.cumsum(lengths[:-1])], dtype=np.int64)
-        marked[own] = False
-        near = 100 * shared >= percent * (lengths + len(own) - shared)
+        marked[codes[places]] = False
+        near = 100 * shared >= percent * (lengths + sizes[chosen[own]] - shared)
         if near.any():
-            roots[open_[near]] = roots[pivot]
-            waiting.extend(open_[near].tolist())
+            roots[open_[near]] = roots[chosen[own[near]]]
+            waiting = np.r_[waiting, open_[near & ~fresh]]
             elements, open_, lengths = elements[np.repeat(~near, lengths)], open_[~near], lengths[~near]
+            live = np.zeros(len(chosen), bool)
+            live[part[open_]] = True
+            waiting = waiting[live[part[waiting]]]
     return roots
