@@ -3,7 +3,7 @@
 Works in three steps that never list the pairs within a group:
 
 1. Items that share a band of their signatures are compared, by signature, with
-   the lowest and the highest id of that band. What looks alike is joined into
+   the lowest and the next lower id of that band. What looks alike is joined into
    candidate clusters.
 2. Within each cluster items are compared on their full sets. An item that has
    been linked is not compared again with the rest of its component, so a
@@ -75,14 +75,9 @@ def near_groups(sketches: DataFrame, texts: DataFrame, sets_of: SetsOf, percent:
 
 
 def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
-    # Both uses of `keys` read the same shuffle. Without the filter the join adds one to its own use only, and Spark shuffles twice.
-    keys = sketches.select("id", F.explode("bands").alias("key")).filter("id IS NOT NULL AND key IS NOT NULL").repartition("key")
-    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    pairs = (
-        keys.join(ends, "key")
-        .select("id", F.explode(F.array("low", "high")).alias("lead")).filter("id != lead")
-        .select(F.greatest("id", "lead").alias("id"), F.least("id", "lead").alias("lead")).distinct()
-    )
+    keys = sketches.select("id", F.explode("bands").alias("key")).filter("id IS NOT NULL AND key IS NOT NULL")
+    # One sorted pass: most keys belong to a single item, so grouping them and joining the groups back costs far more.
+    pairs = keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_neighbours, "id long, lead long").distinct()
     pairs = stored(pairs)
     wanted = small_side(stored(pairs.select("id").union(pairs.select("lead")).distinct()))
     own = stored(sketches.select("id", "sketch").join(wanted, "id", "left_semi").dropDuplicates(["id"]))
@@ -92,6 +87,24 @@ def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(own, "id").join(other, "lead").mapInArrow(_alike(least), "id long, lead long")
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each item of a key with the lowest and with the next lower item; rows come sorted by key and id."""
+    last = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # The last row of the batch before, with the lowest id of its key, goes on top.
+        key, id_ = (np.r_[last[k], batch[name].to_numpy()] for k, name in enumerate(("key", "id")))
+        first = np.r_[True, key[1:] != key[:-1]]
+        lowest = id_[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
+        if last.size:
+            lowest[key == last[0]] = last[2]
+        before = np.r_[id_[:1], id_[:-1]]
+        near, far = ~first & (before != id_), ~first & (lowest != id_) & (lowest != before)
+        yield pa.record_batch({"id": np.r_[id_[near], id_[far]], "lead": np.r_[before[near], lowest[far]]})
+        last = np.array([key[-1:], id_[-1:], lowest[-1:]])
+
+
 def _alike(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shoplake.llm import bpe, decontamination, fuzzy_lines, language_id, language_model, license_notices
@@ -196,3 +197,21 @@ def test_empty_tables_and_missing_labels(spark, documents, empty):
     for job in jobs:
         assert job(empty).count() == 0
         assert job(documents.withColumn("lang", documents.source)).count() == documents.count()
+
+
+@pytest.mark.parametrize("rows", [1, 7, 1000])
+def test_sorted_rows_are_cut_and_paired_across_batches(rows):
+    rng = random.Random(rows)
+    items = sorted((rng.randrange(60), rng.randrange(40)) for _ in range(500))
+    table = pa.table({"key": [key for key, _ in items], "id": [item for _, item in items]})
+    batches = table.to_batches(max_chunksize=rows)
+    pairs = {tuple(pair.values()) for batch in near_groups._neighbours(iter(batches)) for pair in batch.to_pylist()}
+    expected = set()
+    for key in range(60):
+        ids = sorted({item for k, item in items if k == key})
+        expected |= {(item, lead) for before, item in zip(ids, ids[1:]) for lead in (before, ids[0])}
+    assert pairs == expected
+    for least in (0, 100, 10**9):
+        tables = list(near_groups.runs_of(iter(batches), ["key"], least))
+        assert pa.concat_tables(tables).equals(table)
+        assert sum(len(set(t["key"].to_pylist())) for t in tables) == len({key for key, _ in items})
