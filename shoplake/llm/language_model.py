@@ -27,8 +27,8 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 #: Characters of text per block of documents, and per range of hashes.
 BLOCK_CHARS = 8_000_000
 RANGE_CHARS = 16_000_000
-#: The mixture weights are learned from one in so many blocks.
-WEIGHT_BLOCKS = 8
+#: Documents whose tokens are weighed at a time.
+ROWS = 256
 EM_STEPS = 40
 
 _END = np.uint64(0xE3D5A7C1B2F49680)
@@ -164,20 +164,54 @@ def _buckets(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(before + 1).astype(np.int64), _BUCKETS - 1)
 
 
-def _cells(corpus: Corpus):
-    """Token counts by context bucket and by both estimates, each token deleted from its own counts."""
+def _looked_up(corpus: Corpus, kind: type):
+    """Per document what needs no weights, and the training counts of its tokens and pairs."""
 
     def run(key: tuple, documents: pa.Table, answers: pa.Table) -> pa.Table:
-        if not documents.num_rows or not answers.num_rows:
-            return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+        size = documents.num_rows
+        out = {"doc_id": documents["doc_id"], "held_out": documents["held_out"]}
+        if not size:
+            return pa.table(out | {name: pa.array([], type_) for name, type_ in (("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("words", pa.binary()), ("pairs", pa.binary()))})
         tokens = _tokens(documents["text"])
         c = _counted(tokens, answers, corpus)
-        own = ~documents["held_out"].to_numpy()[tokens.row]
-        word, pair, before = c.word[own] - 1, c.pair[own] - 1, c.before[own] - 1
-        steps = lambda p: np.where(p > 0, np.minimum(1 + np.round(-4 * np.log2(np.maximum(p, 1e-30))), 255), 0).astype(np.int64)
-        cells = (_buckets(before + 1) << 16) + (steps(word / max(1, corpus.tokens - 1)) << 8) + steps(pair / np.maximum(1, before))
-        cell, n = np.unique(cells, return_counts=True)
-        return pa.table({"cell": cell, "n": n})
+        base = np.log10(c.word + 1.0) - np.log10(corpus.tokens + 1.0 * (corpus.distinct + 1))
+        lengths = np.bincount(tokens.row, minlength=size)
+        ends = np.cumsum(lengths).tolist()
+        per_text = lambda counts: pa.array([pack(counts[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())
+        return pa.table(out | {
+            "n_tokens": lengths, "n_known": np.bincount(tokens.row[c.word > 0], minlength=size),
+            "base_score": np.bincount(tokens.row, base, minlength=size),
+            "words": per_text(c.word.astype(kind)), "pairs": per_text(c.pair.astype(kind)),
+        })
+
+    return run
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], corpus: Corpus, kind: type) -> Iterator[tuple[pa.RecordBatch, np.ndarray, _Counted]]:
+    """Some documents at a time, with the document number and the training counts of each token."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            own = batch.slice(first, ROWS)
+            word, pair = (np.concatenate([unpack(x.as_py(), kind) for x in own[name]]).astype(np.int64) for name in ("words", "pairs"))
+            lengths = own["n_tokens"].to_numpy()
+            before = np.roll(word, 1)
+            before[np.cumsum(lengths) - lengths] = corpus.documents
+            yield own, np.repeat(np.arange(own.num_rows), lengths), _Counted(word, pair, before)
+
+
+def _cells(corpus: Corpus, kind: type):
+    """Token counts by context bucket and by both estimates, each token deleted from its own counts."""
+    steps = lambda p: np.where(p > 0, np.minimum(1 + np.round(-4 * np.log2(np.maximum(p, 1e-30))), 255), 0).astype(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_BUCKETS << 16, np.int64)
+        for _, _, c in _unpacked(batches, corpus, kind):
+            word, pair, before = c.word - 1, c.pair - 1, c.before - 1
+            cells = (_buckets(c.before) << 16) + (steps(word / max(1, corpus.tokens - 1)) << 8) + steps(pair / np.maximum(1, before))
+            cell, n = np.unique(cells, return_counts=True)
+            total[cell] += n
+        cell = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cell, "n": total[cell]})
 
     return run
 
@@ -201,22 +235,13 @@ def _weights(cells: list[tuple[int, int]], corpus: Corpus) -> np.ndarray:
     return weights
 
 
-def _scores(corpus: Corpus, weights: np.ndarray):
-    def run(key: tuple, documents: pa.Table, answers: pa.Table) -> pa.Table:
-        size = documents.num_rows
-        out = {"doc_id": documents["doc_id"], "held_out": documents["held_out"]}
-        if not size:
-            return pa.table(out | {name: pa.array([], kind) for name, kind in (("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()))})
-        tokens = _tokens(documents["text"])
-        c = _counted(tokens, answers, corpus)
-        base = np.log10(c.word + 1.0) - np.log10(corpus.tokens + 1.0 * (corpus.distinct + 1))
-        share = weights[_buckets(c.before)]
-        p = share[:, 0] / (corpus.distinct + 1) + share[:, 1] * c.word / max(1, corpus.tokens) + share[:, 2] * c.pair / np.maximum(1, c.before)
-        per_text = lambda values: np.bincount(tokens.row, values, minlength=size)
-        return pa.table(out | {
-            "n_tokens": np.bincount(tokens.row, minlength=size), "n_known": np.bincount(tokens.row[c.word > 0], minlength=size),
-            "base_score": per_text(base), "score": per_text(np.log10(p)),
-        })
+def _scores(corpus: Corpus, weights: np.ndarray, kind: type):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, row, c in _unpacked(batches, corpus, kind):
+            share = weights[_buckets(c.before)]
+            p = share[:, 0] / (corpus.distinct + 1) + share[:, 1] * c.word / max(1, corpus.tokens) + share[:, 2] * c.pair / np.maximum(1, c.before)
+            kept = {name: own[name] for name in ("doc_id", "held_out", "n_tokens", "n_known", "base_score")}
+            yield pa.record_batch(kept | {"score": np.bincount(row, np.log10(p), minlength=own.num_rows)})
 
     return run
 
@@ -228,7 +253,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     letters, and one end token per document. The models learn from all documents
     that aren't held out. base_score is the log10 probability under add-one
     smoothed word frequencies; score mixes uniform, word and pair estimates, with
-    weights by the frequency of the preceding token.
+    weights by the frequency of the preceding token, learned from the same documents.
 
     Null and empty texts consist of their end token. Rows without a doc_id are
     learned from. Repeated rows count, and are scored, once each; extra columns
@@ -248,12 +273,17 @@ def score_documents(documents: DataFrame) -> DataFrame:
     tokens, distinct = answers.agg(F.sum("tokens"), F.sum("distinct")).first()
     corpus = Corpus(tokens or 0, distinct or 0, dealt.filter("not held_out").count())
     answers = answers.select("block", "range", "counts")
-    some = F.col("block") % WEIGHT_BLOCKS == 0
-    cells = dealt.filter(some).groupBy("block").cogroup(answers.filter(some).groupBy("block")).applyInArrow(_cells(corpus), "cell long, n long")
+    # No token occurs more often than there are tokens.
+    kind = np.uint32 if corpus.tokens < 1 << 32 else np.uint64
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double"
+    # Both the weights and the scores need the counts of every token; they are looked up once.
+    counted = stored(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _looked_up(corpus, kind), f"{schema}, words binary, pairs binary"
+    ))
+    cells = counted.filter("not held_out").select("n_tokens", "words", "pairs").mapInArrow(_cells(corpus, kind), "cell long, n long")
     # At most 40 * 256 * 256 cells, whatever the corpus; in practice some thousands.
     weights = _weights([tuple(row) for row in cells.groupBy("cell").agg(F.sum("n")).collect()], corpus)
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scores(corpus, weights), schema)
+    scored = counted.mapInArrow(_scores(corpus, weights, kind), f"{schema}, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -149,6 +149,14 @@ def test_language_model_base_scores(documents, texts):
         assert (found[i].n_tokens, found[i].train_tokens) == (len(own), total) and found[i].score < 0
 
 
+def test_language_model_scores_do_not_depend_on_blocks(documents, monkeypatch):
+    whole = by_id(language_model.score_documents(documents))
+    monkeypatch.setattr(language_model, "BLOCK_CHARS", 5000)
+    monkeypatch.setattr(language_model, "RANGE_CHARS", 20_000)
+    found = by_id(language_model.score_documents(documents))
+    assert {i: row.score for i, row in found.items()} == pytest.approx({i: row.score for i, row in whole.items()})
+
+
 def test_quality_rules_counts(documents, texts):
     found = by_id(outlier_rules.quality_verdicts(documents))
     for i, text in enumerate(texts):
