@@ -2,7 +2,9 @@
 
 Two texts are as similar as the n-grams of one to four characters that both
 contain. Each text is compared with some landmark texts (the Nyström method),
-and ridge regression on those similarities gives one score per language.
+and ridge regression on those similarities gives one score per language. A long
+text has nearly every n-gram somewhere, whatever its language, so it is compared
+piece by piece and its similarities are the averages over all pieces.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ LANDMARKS = 128
 NGRAMS = (1, 2, 3, 4)
 HASH_BITS = 13
 RIDGE = 0.01
-#: Texts per matrix product.
+#: Longer texts are cut into even pieces of at most this size.
+PIECE_BYTES = 4096
+#: Texts per matrix product, and pieces held at a time.
 ROWS = 256
 UNKNOWN = "und"
 
@@ -37,15 +41,31 @@ class Kernel(NamedTuple):
 
 
 def _present(block: Block) -> np.ndarray:
-    """Which hashed n-grams each text has, scaled to length one; one row per text."""
-    out = np.zeros((len(block.ends), 1 << HASH_BITS), np.float32)
-    prefix = prefix_hashes(letter_hashes(block.data))
-    text = np.repeat(np.arange(len(block.ends)) << HASH_BITS, block.ends - block.starts)
+    """Which hashed n-grams each text has, scaled to length one per piece and averaged over its pieces; one row per text."""
+    lengths = block.ends - block.starts
+    pieces = np.maximum(1, -(-lengths // PIECE_BYTES))
+    text = np.repeat(np.arange(len(lengths)), pieces)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    bounds = np.r_[block.starts[text] + lengths[text] * place // pieces[text], len(block.data)]
+    out = np.zeros((len(lengths), 1 << HASH_BITS), np.float32)
+    for first in range(0, len(text), ROWS):
+        own = text[first : first + ROWS]
+        cuts = bounds[first : first + len(own) + 1]
+        found = _of_pieces(block.data[cuts[0] : cuts[-1] + max(NGRAMS) - 1], np.diff(cuts), block.ends[own] - cuts[0])
+        starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+        out[own[starts]] += np.add.reduceat(found, starts) if len(starts) < len(own) else found
+    return out / pieces[:, None].astype(np.float32)
+
+
+def _of_pieces(data: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One row per piece. An n-gram belongs to the piece in which it starts, and must end by the end of the text."""
+    out = np.zeros((len(sizes), 1 << HASH_BITS), np.float32)
+    prefix = prefix_hashes(letter_hashes(data))
+    row, end = np.repeat(np.arange(len(sizes)) << HASH_BITS, sizes), np.repeat(ends, sizes)
     for size in NGRAMS:
-        found = (window_hashes(prefix, size) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-        # A run must end in the text in which it starts.
-        whole = text[: len(found)] == text[size - 1 :]
-        out.ravel()[(found + text[: len(found)])[whole]] = 1
+        found = (window_hashes(prefix, size)[: len(row)] >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        whole = np.arange(size, len(found) + size) <= end[: len(found)]
+        out.ravel()[(found + row[: len(found)])[whole]] = 1
     return out / np.sqrt(np.maximum(1, out.sum(axis=1, keepdims=True)))
 
 

@@ -223,3 +223,15 @@ def test_sorted_rows_are_cut_and_paired_across_batches(rows):
         tables = list(near_groups.runs_of(iter(batches), ["key"], least))
         assert pa.concat_tables(tables).equals(table)
         assert sum(len(set(t["key"].to_pylist())) for t in tables) == len({key for key, _ in items})
+
+
+def test_languages_of_very_long_texts(spark):
+    """Made-up languages; the long texts also hold so many random words that every short n-gram occurs."""
+    rng = random.Random(8)
+    syllables = {"aa": "ba ke li mo nu", "bb": "sch eit und zer ok"}
+    rows = [(i, prose(rng, 40, syllables[lang]), lang, None, "x", 0) for i, lang in enumerate(["aa", "bb"] * 100)]
+    noise = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(5))
+    for i, lang in enumerate(syllables):
+        rows.append((1000 + i, " ".join(f"{prose(rng, 30, syllables[lang])} {noise()}" for _ in range(5000)), None, None, "x", 0))
+    found = by_id(language_id.identify_languages(spark.createDataFrame(rows, SCHEMA)))
+    assert [found[1000].lang_pred, found[1001].lang_pred] == ["aa", "bb"]
