@@ -4,7 +4,9 @@ Works in three steps that never list the pairs within a group:
 
 1. Items that share a band of their signatures are compared, by signature, with
    the lowest and the next lower id of that band. What looks alike is joined into
-   candidate clusters.
+   candidate clusters. Where a band still holds items of several clusters, as
+   those of unlike texts with a common passage do, all of these are compared
+   with each other, and clusters that have items alike become one.
 2. Within each cluster items are compared on their full sets. An item that has
    been linked is not compared again with the rest of its component, so a
    cluster of copies costs a few comparisons per item.
@@ -77,14 +79,62 @@ def near_groups(sketches: DataFrame, texts: DataFrame, sets_of: SetsOf, percent:
 def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     keys = sketches.select("id", F.explode("bands").alias("key")).filter("id IS NOT NULL AND key IS NOT NULL")
     # One sorted pass: most keys belong to a single item, so grouping them and joining the groups back costs far more.
-    pairs = keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_neighbours, "id long, lead long").distinct()
-    pairs = stored(pairs)
+    met = stored(keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_neighbours, "key long, id long, lead long"))
+    pairs = stored(met.select("id", "lead").distinct())
     wanted = small_side(stored(pairs.select("id").union(pairs.select("lead")).distinct()))
     own = stored(sketches.select("id", "sketch").join(wanted, "id", "left_semi").dropDuplicates(["id"]))
     other = own.select(F.col("id").alias("lead"), F.col("sketch").alias("lead_sketch"))
     # Two steps of the wanted similarity apart at most, less what an estimate may be off.
     least = max(0.25, 2 * percent / 100 - 1) - 0.05
-    return pairs.join(own, "id").join(other, "lead").mapInArrow(_alike(least), "id long, lead long")
+    links = pairs.join(own, "id").join(other, "lead").mapInArrow(_alike(least), "id long, lead long")
+    clusters = stored(connected_components(links, "id", "lead"))
+    return clusters.select("id", F.col("component").alias("lead")).union(_across(met, clusters, own, least))
+
+
+def _across(met: DataFrame, clusters: DataFrame, own: DataFrame, least: float) -> DataFrame:
+    """Links between clusters that have items alike under a common key."""
+    items = own.join(clusters, "id", "left").select("id", F.coalesce("component", "id").alias("cluster"), "sketch")
+    items = stored(items)
+    named = small_side(items.select("id", "cluster"))
+    members = met.select("key", "id").union(met.select("key", "lead")).distinct().join(named, "id")
+    # Two items of a key have met already.
+    mixed = members.groupBy("key").agg(F.count("*").alias("n"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+    members = stored(members.join(mixed.filter("n > 2 AND low < high").select("key"), "key").select("key", "id"))
+    return (
+        members.join(items, "id").select("key", "cluster", "sketch")
+        .repartition("key").sortWithinPartitions("key").mapInArrow(_joined(least), "id long, lead long")
+    )
+
+
+def _joined(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs_of(batches, ["key"], TABLE_BYTES):
+            key = table["key"].to_numpy()
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(key), -1)
+            names, cluster = np.unique(table["cluster"].to_numpy(), return_inverse=True)
+            root = np.arange(len(names))
+            one, step = np.arange(len(key)), 1
+            # Each step compares every item with the one so many places further on under its key.
+            while len(one := one[: np.searchsorted(one, len(key) - step)]) and len(one := one[key[one] == key[one + step]]):
+                a, b = cluster[one], cluster[one + step]
+                apart = root[a] != root[b]
+                a, b, at = a[apart], b[apart], one[apart]
+                near = (sketch[at] == sketch[at + step]).mean(axis=1) >= least
+                _join(root, a[near], b[near])
+                step += 1
+            moved = root != np.arange(len(names))
+            yield pa.record_batch({"id": names[moved], "lead": names[root[moved]]})
+
+    return run
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give each a and b the same root; `root` leads every number to its root directly, before and after."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root[:] = root[root]
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +151,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lowest[key == last[0]] = last[2]
         before = np.r_[id_[:1], id_[:-1]]
         near, far = ~first & (before != id_), ~first & (lowest != id_) & (lowest != before)
-        yield pa.record_batch({"id": np.r_[id_[near], id_[far]], "lead": np.r_[before[near], lowest[far]]})
+        yield pa.record_batch({"key": np.r_[key[near], key[far]], "id": np.r_[id_[near], id_[far]], "lead": np.r_[before[near], lowest[far]]})
         last = np.array([key[-1:], id_[-1:], lowest[-1:]])
 
 

@@ -75,6 +75,17 @@ def test_near_duplicates_match_all_pairs(documents, texts, monkeypatch, cluster_
     assert all(row.kept == (row.component_id == i) for i, row in found.items())
 
 
+def test_near_copies_meet_among_unlike_items_of_a_band(spark):
+    rng = random.Random(9)
+    items = [(i, prose(rng, 30), rng.randbytes(24)) for i in range(40)]
+    for low, high in ((3, 20), (11, 30), (20, 37)):
+        items[high] = (high, *items[low][1:])
+    sketches = spark.createDataFrame([(i, [7], sketch) for i, _, sketch in items], "id long, bands array<long>, sketch binary")
+    texts = spark.createDataFrame([item[:2] for item in items], "id long, text string")
+    groups = near_groups.near_groups(sketches, texts, near_documents.word_shingles, 75)
+    assert {row.id: row.component for row in groups.collect() if row.id != row.component} == {20: 3, 30: 11, 37: 3}
+
+
 def test_one_of_each_group_of_similar_lines_stays(documents, texts):
     rows = fuzzy_lines.drop_repeated_lines(documents)
     assert rows.columns == documents.columns and rows.count() == documents.count()
