@@ -27,10 +27,12 @@ from shoplake.llm.bpe import byte_characters, tokenizer_file
 from shoplake.llm.scratch import stored
 
 #: Distinct words whose tokens a task remembers, and their characters.
-KNOWN_WORDS = 400_000
-KNOWN_CHARS = 20_000_000
+KNOWN_WORDS = 200_000
+KNOWN_CHARS = 10_000_000
+#: Words that a tokenizer gets at once; its own results take far more memory than the ids.
+NEW_WORDS = 5000
 #: Characters of text that are aligned together.
-TOGETHER_CHARS = 2_000_000
+TOGETHER_CHARS = 500_000
 #: Between a word and the next one's spaces both tokenizers always cut.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= +\S)")
 
@@ -98,7 +100,7 @@ class _Side:
     def __init__(self, encode: Encode, spelled: list[bytes]):
         self.encode, self.spelled = encode, spelled
         self.lengths = np.array([len(s) for s in spelled], np.int64)
-        self.digits = np.array([list(str(i).encode().ljust(8, b"\0")) for i in range(len(spelled))], np.uint8)
+        self.digits = np.array([str(i) for i in range(len(spelled))], "S8").view(np.uint8).reshape(-1, 8)
         self.forget()
 
     def forget(self) -> None:
@@ -106,11 +108,14 @@ class _Side:
 
     def learn(self, words: list[str], texts: list[str]) -> np.ndarray:
         """Add the tokens of `words`, which come from encoding `texts`; tells which of them the tokens spell exactly."""
-        ids = self.encode(texts)
-        self.tokens = np.r_[self.tokens, np.fromiter((i for own in ids for i in own), np.int32)]
-        self.counts = np.r_[self.counts, np.fromiter(map(len, ids), np.int64, len(ids))]
-        spelled = self.spelled
-        return np.fromiter((b"".join([spelled[i] for i in own]) == w.encode() for own, w in zip(ids, words)), bool, len(ids))
+        tokens, counts, exact, spelled = [self.tokens], [self.counts], [], self.spelled
+        for start in range(0, len(texts), NEW_WORDS):
+            ids = self.encode(texts[start : start + NEW_WORDS])
+            tokens.append(np.fromiter((i for own in ids for i in own), np.int32))
+            counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            exact += [b"".join([spelled[i] for i in own]) == w.encode() for own, w in zip(ids, words[start:])]
+        self.tokens, self.counts = np.concatenate(tokens), np.concatenate(counts)
+        return np.array(exact)
 
     def tokens_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of a row of words, and where those of each word end."""
