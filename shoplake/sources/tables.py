@@ -92,6 +92,13 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a Parquet table in a fresh folder, for results that several later steps read."""
+    path = new_run_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Bronze, silver and gold tables under one root directory."""
 
