@@ -1,15 +1,16 @@
 """Command line: run the batch profile, a stream-profile trigger, or one report.
 
-    python -m shoplake batch  --landing DIR --root DIR [--csv]
-    python -m shoplake stream --landing DIR --root DIR [--csv] [--full-refresh]
+    python -m shoplake batch  --landing DIR --root DIR [--csv] [--strict] [--named-tables FORMAT]
+    python -m shoplake stream --landing DIR --root DIR [--csv] [--strict] [--full-refresh]
     python -m shoplake report NAME --landing DIR [--out DIR] [--show N]
 
 ``--root`` is where tables and checkpoints live (shared storage on a
 cluster); rerunning ``stream`` with the same root processes only new
 arrivals, and ``--full-refresh`` rebuilds all its tables from the landed
-files.  ``report`` names are the functions of
-:mod:`shoplake.plans.stream_profile` and :mod:`shoplake.plans.reports` that
-take a session and a landing folder.
+files.  ``--strict`` refuses to publish silver if a text can't be typed;
+``--named-tables`` keeps the batch tables in the catalog's databases bronze,
+silver and gold.  ``report`` names are the functions of the report modules in
+:mod:`shoplake.plans` that take a session and a landing folder.
 """
 
 from __future__ import annotations
@@ -17,15 +18,16 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shoplake.plans import jobs, reports, stream_profile
+from shoplake.plans import baskets, customers, jobs, reports, stream_profile, typing_check
 from shoplake.session import build_session
+from shoplake.sources.named_tables import NamedTables
 from shoplake.sources.tables import TableStore
 from shoplake.streaming.pipeline import StreamPipeline, full_refresh
 
 
 def report_functions() -> dict:
     out = {}
-    for module in (stream_profile, reports):
+    for module in (stream_profile, reports, customers, baskets, typing_check):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters.values())
             rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
@@ -47,6 +49,8 @@ def main(argv=None) -> None:
     for p in (batch, stream):
         p.add_argument("--root", required=True, help="folder for tables and checkpoints")
         p.add_argument("--csv", action="store_true", help="landing files are CSV")
+        p.add_argument("--strict", action="store_true", help="publish nothing if silver typing can't read a text")
+    batch.add_argument("--named-tables", metavar="FORMAT", help="keep tables by name in the catalog, in this file format")
     stream.add_argument("--full-refresh", action="store_true", help="rebuild all tables from the sources")
     report.add_argument("name", choices=sorted(report_functions()))
     report.add_argument("--out", default=None, help="write the report as Parquet here")
@@ -55,15 +59,15 @@ def main(argv=None) -> None:
 
     spark = build_session(master=args.master)
     if args.command == "batch":
-        store = TableStore(spark, args.root)
-        jobs.run_daily(store, args.landing, csv=args.csv)
+        store = NamedTables(spark, args.root, args.named_tables) if args.named_tables else TableStore(spark, args.root)
+        jobs.run_daily(store, args.landing, csv=args.csv, strict=args.strict)
         jobs.table_counts(store).show(50, truncate=False)
     elif args.command == "stream":
         pipeline = StreamPipeline(spark, args.root, args.landing, csv=args.csv)
         if args.full_refresh:
-            full_refresh(pipeline)
+            full_refresh(pipeline, strict=args.strict)
         else:
-            pipeline.run()
+            pipeline.run(strict=args.strict)
         pipeline.table_counts().show(50, truncate=False)
     else:
         df = report_functions()[args.name](spark, args.landing)

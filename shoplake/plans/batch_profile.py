@@ -94,12 +94,17 @@ _TYPES = {
 }
 
 
+def typed(spec: BatchSpec, bronze: DataFrame) -> DataFrame:
+    """Bronze rows with the types of silver; unreadable text becomes NULL."""
+    return bronze.withColumns({c: f() for c, f in _TYPES[spec.table].items()})
+
+
 def deduplicated(spec: BatchSpec, bronze: DataFrame) -> DataFrame:
     """Typed rows, one per key: latest arrival, then greatest remaining values; lineage dropped."""
-    typed = bronze.select(*spec.columns, *LINEAGE).withColumns({c: f() for c, f in _TYPES[spec.table].items()})
+    rows = typed(spec, bronze.select(*spec.columns, *LINEAGE))
     if spec.table == "orders":
-        typed = typed.dropna(subset=["order_id", "customer_id", "order_purchase_timestamp"])
-    return latest_per_key(typed, spec.keys, ["_ingestion_time"]).drop(*LINEAGE)
+        rows = rows.dropna(subset=["order_id", "customer_id", "order_purchase_timestamp"])
+    return latest_per_key(rows, spec.keys, ["_ingestion_time"]).drop(*LINEAGE)
 
 
 def silver_source(spec: BatchSpec, bronze: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.keyed import upsert
 from shoplake.plans import batch_profile as bp
+from shoplake.plans.typing_check import refuse_unreadable, unreadable_batch_texts
 from shoplake.sources.feeds import FEEDS, landed_table, read_landing_csv, to_bronze
 from shoplake.session import run_all
+from shoplake.sources.named_tables import NamedTables
 from shoplake.sources.tables import TableStore, new_run_root
 
 GOLD_TABLES = ("revenue_by_category", "revenue_by_region", "monthly_trends", "payment_breakdown")
@@ -75,8 +77,16 @@ def ingest_landing_dir(store: TableStore, directory: str, feeds: Iterable[str] =
         store.append("bronze", name, read_landing_csv(store.spark, directory, FEEDS[name], clock, strict_header=False))
 
 
-def run_batch_silver(store: TableStore, tables: Iterable[str] = tuple(bp.SPECS), clock: Column | None = None) -> None:
-    """Rebuild each silver source from all of bronze and merge it into silver (tables concurrently)."""
+def run_batch_silver(store: TableStore, tables: Iterable[str] = tuple(bp.SPECS), clock: Column | None = None,
+                     strict: bool = False) -> None:
+    """Rebuild each silver source from all of bronze and merge it into silver (tables concurrently).
+
+    A ``strict`` run fails, and changes no table, if bronze holds text it can't type.
+    """
+    tables = tuple(tables)
+    if strict:
+        refuse_unreadable(unreadable_batch_texts(lambda name: store.read_appended("bronze", name), tables))
+
     def merge(table: str) -> None:
         spec = bp.SPECS[table]
         source = bp.silver_source(spec, store.read_appended("bronze", spec.bronze), clock)
@@ -97,10 +107,10 @@ def run_batch_gold(store: TableStore, clock: Column | None = None) -> None:
              for n, r in bp.gold_reports(silver, clock).items()])
 
 
-def run_daily(store: TableStore, location: str, csv: bool = False) -> None:
+def run_daily(store: TableStore, location: str, csv: bool = False, strict: bool = False) -> None:
     """Ingest landed tables or CSV files, then silver, then gold; an exception stops the later steps."""
     (ingest_landing_dir if csv else ingest_landed)(store, location)
-    run_batch_silver(store)
+    run_batch_silver(store, strict=strict)
     run_batch_gold(store)
 
 
@@ -258,6 +268,29 @@ def batch_daily_rerun(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def column_profile(tables: NamedTables) -> DataFrame:
+    """Every column of every table, read by name: its type, the table's rows and those where it is NULL."""
+    names = {"bronze": tuple(FEEDS), "silver": tuple(bp.SPECS), "gold": GOLD_TABLES}
+    return _union(_columns_of(tables.read(layer, n), layer, n) for layer, own in names.items() for n in own)
+
+
+def _columns_of(table: DataFrame, layer: str, name: str) -> DataFrame:
+    counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(f.name).isNull()).alias(f"_nulls_{f.name}") for f in table.schema])
+    columns = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"_nulls_{f.name}").alias("null_rows"))
+        for f in table.schema
+    ]
+    found = counts.select("row_count", F.inline(F.array(*columns)))
+    return found.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "column_name", "data_type", "row_count", "null_rows")
+
+
+def named_tables_run(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+    """The whole batch profile into named tables of three databases; a profile of all their columns."""
+    tables = NamedTables(spark, new_run_root(spark, "named-tables"), file_format)
+    run_daily(tables, location)
+    return column_profile(tables)
+
+
 def bronze_file_audit(spark: SparkSession, location: str) -> DataFrame:
     """Per bronze table and landing file: the file's arrival time and its row count."""
     store = _fresh_store(spark, "bronze-audit")

@@ -11,20 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shoplake.sources.feeds import ORDER_COLUMNS
 
 ORDER_FIELDS = ORDER_COLUMNS
 ORDER_SCHEMA = StructType([StructField(c, StringType(), True) for c in ORDER_FIELDS])
 
+_LAST = "end of record"
+
 
 def decode_order_events(records: DataFrame) -> DataFrame:
     """Eight order fields plus ``_kafka_timestamp``, ``_kafka_partition``, ``_kafka_offset``."""
     text = F.col("value").cast("string")
-    # The parser stops after the first object, so what follows it is checked here.
-    whole = F.when(text.rlike(r"\}\s*\z"), text)
-    parsed = F.from_json(whole, ORDER_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # The parser stops after the first whole value and ignores what follows. In a list that goes on
+    # with a known last element, nothing but a single object before it gives exactly two.
+    listed = F.from_json(
+        F.concat(F.lit("["), F.when(text.rlike(r"^\s*\{"), text), F.lit(f',{{"order_id":"{_LAST}"}}]')), ArrayType(ORDER_SCHEMA),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
+    )
+    parsed = F.when((F.size(listed) == 2) & (listed[1]["order_id"] == _LAST), listed[0])
     return records.select(
         *[parsed.getField(c).alias(c) for c in ORDER_FIELDS],
         F.col("timestamp").alias("_kafka_timestamp"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplake.plans import gold
 from shoplake.plans.bronze import BRONZE_ORDER_COLUMNS
 from shoplake.plans.silver import SPECS
+from shoplake.plans.typing_check import refuse_unreadable, unreadable_texts
 from shoplake.session import run_all
 from shoplake.sources.feeds import FEEDS, LINEAGE
 from shoplake.sources.tables import TableStore, list_children, new_run_root, path_exists, touch
@@ -45,6 +46,12 @@ _REPORTS = {
     "gold_payment_breakdown": gold.payment_breakdown,
 }
 
+#: What the quality tables hold; quarantined rows have further lineage columns.
+QUALITY_SCHEMAS = {
+    "rule_counts": "dataset string, rule string, action string, violations bigint, batch_id bigint",
+    "rejected_rows": "dataset string, failed_rules array<string>, record_key array<string>, _ingestion_time timestamp, _source_file string",
+}
+
 #: Names the silver versions that the gold reports were last built from.
 BUILT_FROM = "built_from"
 
@@ -73,7 +80,10 @@ class StreamPipeline:
     def run_bronze(self, names=tuple(BRONZE_TABLES), history_once: bool = False) -> None:
         run_bronze(self.store, self.landing_dir, names, self.kafka_options, self.csv, history_once)
 
-    def run_silver(self, names=tuple(SILVER_TABLES)) -> None:
+    def run_silver(self, names=tuple(SILVER_TABLES), strict: bool = False) -> None:
+        """Apply new bronze rows to silver; a ``strict`` run changes nothing if bronze holds text it can't type."""
+        if strict:
+            refuse_unreadable(unreadable_texts(self.bronze, names))
         run_silver(self.store, names)
 
     def run_silver_first_seen(self, names=("orders", "order_items")) -> None:
@@ -99,10 +109,10 @@ class StreamPipeline:
     def _silver_state(self) -> dict[str, tuple[list[int], list[int]]]:
         return {t: (self.store.versions("silver", t), self.store.deltas("silver", t)) for t in SILVER_TABLES.values()}
 
-    def run(self) -> None:
+    def run(self, strict: bool = False) -> None:
         """One triggered run: bronze, then silver, then gold (skipped if built from the same silver)."""
         self.run_bronze()
-        self.run_silver()
+        self.run_silver(strict=strict)
         state = json.dumps(self._silver_state(), sort_keys=True)
         if self.store.exists("gold", BUILT_FROM) and self.store.read("gold", BUILT_FROM).first()["silver_state"] == state:
             return
@@ -120,7 +130,8 @@ class StreamPipeline:
 
     def _quality(self, kind: str) -> DataFrame:
         parts = [self.store.read_parts("quality", f"{SPECS[n].dataset}_{kind}")[1] for n in SILVER_TABLES]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [p for p in parts if p is not None])
+        nothing_yet = self.store.spark.createDataFrame([], QUALITY_SCHEMAS[kind])
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [p for p in parts if p is not None] or [nothing_yet])
 
     def bronze(self, name: str) -> DataFrame:
         columns = BRONZE_ORDER_COLUMNS if name == "orders" else (*FEEDS[name].columns, *LINEAGE)
@@ -150,7 +161,7 @@ def fresh_pipeline(spark: SparkSession, landing_dir: str, label: str) -> StreamP
     return StreamPipeline(spark, new_run_root(spark, label), landing_dir)
 
 
-def full_refresh(pipeline: StreamPipeline) -> StreamPipeline:
+def full_refresh(pipeline: StreamPipeline, strict: bool = False) -> StreamPipeline:
     """Rebuild all tables and progress of a deployment from its sources, under the same root.
 
     The new generation becomes current when its first run has ended; after a
@@ -161,7 +172,7 @@ def full_refresh(pipeline: StreamPipeline) -> StreamPipeline:
     generation = f"{folder}/{int(started[-1]) + 1 if started else 1:08d}"
     previous, pipeline.store = pipeline.store, TableStore(spark, generation)
     try:
-        pipeline.run()
+        pipeline.run(strict=strict)
         touch(spark, f"{generation}/{COMPLETE}")
     except BaseException:
         pipeline.store = previous
