@@ -63,11 +63,11 @@ def main(argv=None) -> None:
         jobs.run_daily(store, args.landing, csv=args.csv, strict=args.strict)
         jobs.table_counts(store).show(50, truncate=False)
     elif args.command == "stream":
-        pipeline = StreamPipeline(spark, args.root, args.landing, csv=args.csv)
+        pipeline = StreamPipeline(spark, args.root, args.landing, csv=args.csv, strict=args.strict)
         if args.full_refresh:
-            full_refresh(pipeline, strict=args.strict)
+            full_refresh(pipeline)
         else:
-            pipeline.run(strict=args.strict)
+            pipeline.run()
         pipeline.table_counts().show(50, truncate=False)
     else:
         df = report_functions()[args.name](spark, args.landing)

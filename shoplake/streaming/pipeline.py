@@ -70,19 +70,20 @@ class StreamPipeline:
     """Tables and checkpoints of one stream-profile deployment under ``root``, fed from ``landing_dir``."""
 
     def __init__(self, spark: SparkSession, root: str, landing_dir: str, kafka_options: dict[str, str] | None = None,
-                 csv: bool = False):
+                 csv: bool = False, strict: bool = False):
         self.root = root.rstrip("/")
         self.store = TableStore(spark, current_root(spark, self.root))
         self.landing_dir = landing_dir
         self.kafka_options = kafka_options
         self.csv = csv
+        self.strict = strict
 
     def run_bronze(self, names=tuple(BRONZE_TABLES), history_once: bool = False) -> None:
         run_bronze(self.store, self.landing_dir, names, self.kafka_options, self.csv, history_once)
 
-    def run_silver(self, names=tuple(SILVER_TABLES), strict: bool = False) -> None:
-        """Apply new bronze rows to silver; a ``strict`` run changes nothing if bronze holds text it can't type."""
-        if strict:
+    def run_silver(self, names=tuple(SILVER_TABLES)) -> None:
+        """Apply new bronze rows to silver; a ``strict`` pipeline changes nothing if bronze holds text it can't type."""
+        if self.strict:
             refuse_unreadable(unreadable_texts(self.bronze, names))
         run_silver(self.store, names)
 
@@ -109,10 +110,10 @@ class StreamPipeline:
     def _silver_state(self) -> dict[str, tuple[list[int], list[int]]]:
         return {t: (self.store.versions("silver", t), self.store.deltas("silver", t)) for t in SILVER_TABLES.values()}
 
-    def run(self, strict: bool = False) -> None:
+    def run(self) -> None:
         """One triggered run: bronze, then silver, then gold (skipped if built from the same silver)."""
         self.run_bronze()
-        self.run_silver(strict=strict)
+        self.run_silver()
         state = json.dumps(self._silver_state(), sort_keys=True)
         if self.store.exists("gold", BUILT_FROM) and self.store.read("gold", BUILT_FROM).first()["silver_state"] == state:
             return
@@ -161,7 +162,7 @@ def fresh_pipeline(spark: SparkSession, landing_dir: str, label: str) -> StreamP
     return StreamPipeline(spark, new_run_root(spark, label), landing_dir)
 
 
-def full_refresh(pipeline: StreamPipeline, strict: bool = False) -> StreamPipeline:
+def full_refresh(pipeline: StreamPipeline) -> StreamPipeline:
     """Rebuild all tables and progress of a deployment from its sources, under the same root.
 
     The new generation becomes current when its first run has ended; after a
@@ -172,7 +173,7 @@ def full_refresh(pipeline: StreamPipeline, strict: bool = False) -> StreamPipeli
     generation = f"{folder}/{int(started[-1]) + 1 if started else 1:08d}"
     previous, pipeline.store = pipeline.store, TableStore(spark, generation)
     try:
-        pipeline.run(strict=strict)
+        pipeline.run()
         touch(spark, f"{generation}/{COMPLETE}")
     except BaseException:
         pipeline.store = previous

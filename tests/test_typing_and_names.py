@@ -9,7 +9,7 @@ from shoplake.sources.events import decode_order_events
 from shoplake.sources.named_tables import NamedTables
 from shoplake.sources.tables import TableStore, new_run_root
 from shoplake.streaming.bronze import TOPIC_RECORD_SCHEMA
-from shoplake.streaming.pipeline import fresh_pipeline
+from shoplake.streaming.pipeline import StreamPipeline
 from tests.conftest import assert_same_rows, duck_connect
 
 
@@ -21,15 +21,15 @@ def test_unreadable_texts_match_reference_sql(spark, request, name):
 
 def test_a_strict_run_publishes_nothing(spark, sf001, odd):
     assert typing_check.unreadable_silver_texts(spark, odd).count() > 0
-    pipeline = fresh_pipeline(spark, odd, "test-strict")
+    pipeline = StreamPipeline(spark, new_run_root(spark, "test-strict"), odd, strict=True)
     with pytest.raises(typing_check.UnreadableText, match="can't be typed"):
-        pipeline.run(strict=True)
+        pipeline.run()
     assert pipeline.rule_counts().count() == pipeline.quarantine().count() == 0
     with pytest.raises(FileNotFoundError):
         pipeline.silver("orders")
-    readable = fresh_pipeline(spark, sf001, "test-strict")
+    readable = StreamPipeline(spark, new_run_root(spark, "test-strict"), sf001, strict=True)
     readable.run_bronze(["customers"])
-    readable.run_silver(["customers"], strict=True)
+    readable.run_silver(["customers"])
     assert readable.silver("customers").count() > 0
 
     store = TableStore(spark, new_run_root(spark, "test-strict"))
