@@ -5,8 +5,9 @@ Works in three steps that never list the pairs within a group:
 1. Items that share a band of their signatures are compared, by signature, with
    the lowest and the next lower id of that band. What looks alike is joined into
    candidate clusters. Where a band still holds items of several clusters, as
-   those of unlike texts with a common passage do, all of these are compared
-   with each other, and clusters that have items alike become one.
+   those of unlike texts with a common passage do, it is split by the items'
+   other bands until few are left together. These are all compared with each
+   other, and clusters that have items alike become one.
 2. Within each cluster items are compared on their full sets. An item that has
    been linked is not compared again with the rest of its component, so a
    cluster of copies costs a few comparisons per item.
@@ -32,6 +33,11 @@ from shoplake.llm.words import Block, mix, powers, text_blocks
 CLUSTER_ITEMS = 4000
 #: Items that all parts of a large cluster share.
 SHARED_ITEMS = 16
+#: Items of different clusters under one band that are all compared with each other.
+GROUP_ITEMS = 500
+#: Items that stand for their cluster under a band when it meets other clusters there.
+#: Items of a cluster are mostly alike, and each band has others stand for it.
+REPRESENTATIVES = 32
 #: Small parts are compared together, in tables of about this size.
 TABLE_BYTES = 1 << 21
 
@@ -82,28 +88,45 @@ def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     met = stored(keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_neighbours, "key long, id long, lead long"))
     pairs = stored(met.select("id", "lead").distinct())
     wanted = small_side(stored(pairs.select("id").union(pairs.select("lead")).distinct()))
-    own = stored(sketches.select("id", "sketch").join(wanted, "id", "left_semi").dropDuplicates(["id"]))
+    own = sketches.filter("sketch IS NOT NULL").select("id", "sketch", "bands").join(wanted, "id", "left_semi")
+    own = stored(own.dropDuplicates(["id"]))
     other = own.select(F.col("id").alias("lead"), F.col("sketch").alias("lead_sketch"))
     # Two steps of the wanted similarity apart at most, less what an estimate may be off.
     least = max(0.25, 2 * percent / 100 - 1) - 0.05
-    links = pairs.join(own, "id").join(other, "lead").mapInArrow(_alike(least), "id long, lead long")
+    links = pairs.join(own.drop("bands"), "id").join(other, "lead").mapInArrow(_alike(least), "id long, lead long")
     clusters = stored(connected_components(links, "id", "lead"))
     return clusters.select("id", F.col("component").alias("lead")).union(_across(met, clusters, own, least))
 
 
 def _across(met: DataFrame, clusters: DataFrame, own: DataFrame, least: float) -> DataFrame:
-    """Links between clusters that have items alike under a common key."""
-    items = own.join(clusters, "id", "left").select("id", F.coalesce("component", "id").alias("cluster"), "sketch")
-    items = stored(items)
-    named = small_side(items.select("id", "cluster"))
-    members = met.select("key", "id").union(met.select("key", "lead")).distinct().join(named, "id")
-    # Two items of a key have met already.
-    mixed = members.groupBy("key").agg(F.count("*").alias("n"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
-    members = stored(members.join(mixed.filter("n > 2 AND low < high").select("key"), "key").select("key", "id"))
-    return (
-        members.join(items, "id").select("key", "cluster", "sketch")
-        .repartition("key").sortWithinPartitions("key").mapInArrow(_joined(least), "id long, lead long")
-    )
+    """Links between clusters that have items alike under a common key.
+
+    A crowded key is split by each later band of its items. Items alike share
+    several bands and stay together in some part; items with all bands in common
+    are alike and have one cluster already, so the parts get small in the end.
+    """
+    items = stored(own.join(clusters, "id", "left").withColumn("cluster", F.coalesce("component", "id")).drop("component"))
+    named = items.select("id", "cluster")
+    own_cluster = Window.partitionBy("key", "cluster").orderBy(F.xxhash64("key", "id"), "id")
+    members = met.select("key", "id").union(met.select("key", "lead")).distinct().join(small_side(named), "id")
+    members = members.withColumn("place", F.row_number().over(own_cluster)).filter(F.col("place") <= REPRESENTATIVES).select("key", "id")
+    # Two items of a key have met already, those of its parts haven't.
+    links, least_items, level = None, 3, 0
+    while True:
+        sizes = members.join(small_side(named), "id").groupBy("key").agg(F.count("*").alias("n"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+        mixed = small_side(stored(sizes.filter((F.col("n") >= least_items) & (F.col("low") < F.col("high"))).select("key", "n")))
+        members = stored(members.join(mixed, "key"))
+        few = members.filter(F.col("n") <= GROUP_ITEMS).join(items, "id").select("key", "cluster", "sketch")
+        found = few.repartition("key").sortWithinPartitions("key").mapInArrow(_joined(least), "id long, lead long")
+        links = found if links is None else links.union(found)
+        crowded = members.filter(F.col("n") > GROUP_ITEMS)
+        if not crowded.head(1):
+            return links
+        used = F.expr("array_position(bands, key)") if not level else F.col("used")
+        later = crowded.join(items.select("id", "bands"), "id").withColumn("used", used.cast("int"))
+        later = later.select("id", "key", "used", F.posexplode(F.expr("slice(bands, used + 1, size(bands))")).alias("place", "band"))
+        members = later.select(F.xxhash64("key", "band").alias("key"), "id", (F.col("used") + F.col("place") + 1).alias("used"))
+        least_items, level = 2, level + 1
 
 
 def _joined(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -75,12 +75,14 @@ def test_near_duplicates_match_all_pairs(documents, texts, monkeypatch, cluster_
     assert all(row.kept == (row.component_id == i) for i, row in found.items())
 
 
-def test_near_copies_meet_among_unlike_items_of_a_band(spark):
+@pytest.mark.parametrize("group_items", [500, 4])
+def test_near_copies_meet_among_unlike_items_of_a_band(spark, monkeypatch, group_items):
+    monkeypatch.setattr(near_groups, "GROUP_ITEMS", group_items)
     rng = random.Random(9)
-    items = [(i, prose(rng, 30), rng.randbytes(24)) for i in range(40)]
+    items = [(i, prose(rng, 30), rng.randbytes(24), [7, i % 3, 100 + i // 5, 200 + i]) for i in range(40)]
     for low, high in ((3, 20), (11, 30), (20, 37)):
-        items[high] = (high, *items[low][1:])
-    sketches = spark.createDataFrame([(i, [7], sketch) for i, _, sketch in items], "id long, bands array<long>, sketch binary")
+        items[high] = (high, *items[low][1:3], [7, *items[low][3][1:3], 200 + high])
+    sketches = spark.createDataFrame([(i, bands, sketch) for i, _, sketch, bands in items], "id long, bands array<long>, sketch binary")
     texts = spark.createDataFrame([item[:2] for item in items], "id long, text string")
     groups = near_groups.near_groups(sketches, texts, near_documents.word_shingles, 75)
     assert {row.id: row.component for row in groups.collect() if row.id != row.component} == {20: 3, 30: 11, 37: 3}
@@ -225,10 +227,10 @@ def test_sorted_rows_are_cut_and_paired_across_batches(rows):
     table = pa.table({"key": [key for key, _ in items], "id": [item for _, item in items]})
     batches = table.to_batches(max_chunksize=rows)
     pairs = {tuple(pair.values()) for batch in near_groups._neighbours(iter(batches)) for pair in batch.to_pylist()}
-    expected = set()
+    expected = set()  # key, item, lead
     for key in range(60):
         ids = sorted({item for k, item in items if k == key})
-        expected |= {(item, lead) for before, item in zip(ids, ids[1:]) for lead in (before, ids[0])}
+        expected |= {(key, item, lead) for before, item in zip(ids, ids[1:]) for lead in (before, ids[0])}
     assert pairs == expected
     for least in (0, 100, 10**9):
         tables = list(near_groups.runs_of(iter(batches), ["key"], least))
@@ -246,3 +248,21 @@ def test_languages_of_very_long_texts(spark):
         rows.append((1000 + i, " ".join(f"{prose(rng, 30, syllables[lang])} {noise()}" for _ in range(5000)), None, None, "x", 0))
     found = by_id(language_id.identify_languages(spark.createDataFrame(rows, SCHEMA)))
     assert [found[1000].lang_pred, found[1001].lang_pred] == ["aa", "bb"]
+
+
+def test_recall_where_all_lines_share_a_template(spark):
+    """Made-up lines, half of each a common template; some have a near copy."""
+    rng = random.Random(6)
+    template, lines, pairs = prose(rng, 12), [], 60
+    for _ in range(1500):
+        lines.append(f"{template} {prose(rng, 12)}")
+    for k in range(pairs):
+        lines.append(lines[k] + " more")
+    documents = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    near_groups_before, near_groups.GROUP_ITEMS = near_groups.GROUP_ITEMS, 50
+    try:
+        found = by_id(fuzzy_lines.drop_repeated_lines(documents))
+    finally:
+        near_groups.GROUP_ITEMS = near_groups_before
+    assert all(found[i].text for i in range(1500))
+    assert sum(not found[1500 + k].text for k in range(pairs)) >= 0.9 * pairs
