@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Distinct word pieces whose tokens a task remembers.
-KNOWN_PIECES = 1_500_000
+KNOWN_PIECES = 500_000
 #: Characters of text that are encoded together.
-TOGETHER_CHARS = 16_000_000
+TOGETHER_CHARS = 4_000_000
 
 
 def byte_characters() -> list[str]:

@@ -28,6 +28,8 @@ PREFIXES = (4, 5, 6)
 #: Contexts, and documents, in which a form must be seen before it marks tokens, and their toxic share.
 CONTEXTS, TOXIC_SHARE = 5, 0.9
 STEPS = 60
+#: Words that a learning step works on at once.
+TOGETHER_WORDS = 100_000
 _TABLE_BITS = 20
 
 
@@ -101,12 +103,12 @@ def _starts(row: np.ndarray) -> np.ndarray:
     return np.r_[True, row[1:] != row[:-1]][: len(row)]
 
 
-def _toxic_tokens(row: np.ndarray, forms: np.ndarray, codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _toxic_tokens(row: np.ndarray, words: np.ndarray, codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Tokens with a form that occurs in many contexts of toxic documents and hardly in others.
 
     Copies of a document share their contexts, so what only they have in common doesn't count.
     """
-    before = np.where(_starts(row), np.uint64(0), np.roll(forms[0], 1))
+    before = np.where(_starts(row), np.uint64(0), np.roll(words, 1))
     marked = np.zeros(len(row), bool)
     size = codes.max() + 1
     for own in codes:
@@ -121,6 +123,24 @@ def _toxic_tokens(row: np.ndarray, forms: np.ndarray, codes: np.ndarray, toxic:
     return marked & toxic[row]
 
 
+def _slope(field: Field, theta: np.ndarray, codes: np.ndarray, opens: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Gradient of the log-likelihood of some whole documents, by form, bias and transition."""
+    size = len(theta) - 4
+    emission = sum(theta[own] for own in codes) + field.bias
+    forward, backward = _forward_backward(emission, opens, field)
+    odds = forward * backward
+    error = truth - odds / (1 + odds)
+    # Pairs of states (0,1), (1,0) and (1,1) between neighbours, against (0,0).
+    e, last, rest = np.exp(np.clip(emission[1:], -30, 30)), forward[:-1], backward[1:]
+    pairs = np.stack([np.exp(field.enter) * e * rest, np.exp(field.leave) * last, np.exp(field.stay) * last * e * rest])
+    pairs /= 1 + pairs.sum(axis=0)
+    seen = np.stack([~truth[:-1] & truth[1:], truth[:-1] & ~truth[1:], truth[:-1] & truth[1:]])
+    gradient = sum(np.bincount(own, error, minlength=size + 4) for own in codes)
+    gradient[size] = error.sum()
+    gradient[size + 1 :] = ((seen - pairs) * ~opens[1:]).sum(axis=1)
+    return gradient
+
+
 def _learn(sample: pa.Table) -> Field:
     toxic = np.array(sample["label"].to_pylist(), np.int64) == 1
     rows, forms = [], []
@@ -129,32 +149,27 @@ def _learn(sample: pa.Table) -> Field:
         rows.append(words.row + block.first)
         forms.append(np.stack(words.forms))
     row, forms = np.concatenate(rows), np.concatenate(forms, axis=1)
-    names, codes = np.unique(forms, return_inverse=True)
-    codes = codes.reshape(forms.shape)
+    names = np.unique(forms)
+    codes = np.stack([np.searchsorted(names, own).astype(np.int32) for own in forms])
     if not len(row):
         return Field(np.zeros(0, np.uint64), np.zeros(0), -10.0, 0.0, 0.0, 0.0)
-    truth = _toxic_tokens(row, forms, codes, toxic)
+    truth = _toxic_tokens(row, forms[0], codes, toxic)
+    del forms
     opens = _starts(row)
-    inner = ~opens[1:]
     size = len(names)
+    # Whole documents, some at a time: each word takes a hundred bytes while its part is worked on.
+    bounds = np.flatnonzero(opens)
+    bounds = np.r_[bounds[np.r_[True, np.diff(bounds // TOGETHER_WORDS) > 0]], len(row)].tolist()
+    parts = [slice(start, end) for start, end in zip(bounds, bounds[1:])]
     # Gradient ascent on the log-likelihood, each parameter with its own step (Adam).
     theta = np.zeros(size + 4)
     theta[size] = -4.0
     slope, square = np.zeros(size + 4), np.zeros(size + 4)
     for step in range(1, STEPS + 1):
         field = Field(names, theta[:size], *theta[size:])
-        emission = theta[codes].sum(axis=0) + theta[size]
-        forward, backward = _forward_backward(emission, opens, field)
-        odds = forward * backward
-        error = truth - odds / (1 + odds)
-        # Pairs of states (0,1), (1,0) and (1,1) between neighbours, against (0,0).
-        e, last, rest = np.exp(np.clip(emission[1:], -30, 30)), forward[:-1], backward[1:]
-        pairs = np.stack([np.exp(field.enter) * e * rest, np.exp(field.leave) * last, np.exp(field.stay) * last * e * rest])
-        pairs /= 1 + pairs.sum(axis=0)
-        seen = np.stack([~truth[:-1] & truth[1:], truth[:-1] & ~truth[1:], truth[:-1] & truth[1:]])
-        gradient = sum(np.bincount(own, error, minlength=size + 4) for own in codes)
-        gradient[size] = error.sum()
-        gradient[size + 1 :] = ((seen - pairs) * inner).sum(axis=1)
+        gradient = np.zeros(size + 4)
+        for part in parts:
+            gradient += _slope(field, theta, codes[:, part], opens[part], truth[part])
         gradient -= 0.02 * np.r_[theta[:size], np.zeros(1), theta[size + 1 :]]
         slope, square = 0.9 * slope + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         theta += 0.3 * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
