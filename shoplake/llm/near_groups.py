@@ -34,7 +34,7 @@ CLUSTER_ITEMS = 4000
 #: Items that all parts of a large cluster share.
 SHARED_ITEMS = 16
 #: Items of different clusters under one band that are all compared with each other.
-GROUP_ITEMS = 500
+GROUP_ITEMS = 4000
 #: Items that stand for their cluster under a band when it meets other clusters there.
 #: Items of a cluster are mostly alike, and each band has others stand for it.
 REPRESENTATIVES = 32
