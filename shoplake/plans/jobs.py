@@ -73,9 +73,11 @@ def ingest_landed(
 def ingest_landing_dir(store: TableStore, directory: str, feeds: Iterable[str] = tuple(FEEDS),
                        clock: Column | None = None) -> None:
     """Append every CSV file of each feed in a landing directory to its bronze table."""
-    for name in feeds:
+    def load(name: str) -> None:
         store.append("bronze", name, read_landing_csv(store.spark, directory, FEEDS[name], clock, strict_header=False))
 
+    run_all([lambda n=n: load(n) for n in feeds])
+
 
 def run_batch_silver(store: TableStore, tables: Iterable[str] = tuple(bp.SPECS), clock: Column | None = None,
                      strict: bool = False) -> None:
@@ -107,9 +109,16 @@ def run_batch_gold(store: TableStore, clock: Column | None = None) -> None:
              for n, r in bp.gold_reports(silver, clock).items()])
 
 
-def run_daily(store: TableStore, location: str, csv: bool = False, strict: bool = False) -> None:
-    """Ingest landed tables or CSV files, then silver, then gold; an exception stops the later steps."""
-    (ingest_landing_dir if csv else ingest_landed)(store, location)
+def run_daily(store: TableStore, location: str, csv: bool = False, strict: bool = False,
+              clock: Column | None = None) -> None:
+    """Ingest landed tables or CSV files, then silver, then gold; an exception stops the later steps.
+
+    ``clock`` is the ingestion time of CSV rows (default: the load time).
+    """
+    if csv:
+        ingest_landing_dir(store, location, clock=clock)
+    else:
+        ingest_landed(store, location)
     run_batch_silver(store, strict=strict)
     run_batch_gold(store)
 

@@ -435,21 +435,21 @@ WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
 GROUP BY 1, 2
 """
 
-_SELLER_STATES_CTE = f""",
+SELLER_STATES_CTE = f""",
 seller_states AS (
   {q.winner('sellers', ('seller_id', 'seller_zip_code_prefix', 'seller_city', 'seller_state', 'landing_file',
                         'landed_at'), ('seller_id',), ('landed_at',))}
 )
 """
 
-REVENUE_BY_SELLER_SQL = SILVER_CTES + CATEGORIZED_ITEMS_CTE + _SELLER_STATES_CTE + f"""
+REVENUE_BY_SELLER_SQL = SILVER_CTES + CATEGORIZED_ITEMS_CTE + SELLER_STATES_CTE + f"""
 SELECT d.seller_id, s.seller_state, count(*) AS item_rows, count(DISTINCT d.order_id) AS distinct_orders,
        {q.money('sum(d.price)')} AS revenue, {q.money('sum(d.freight_value)')} AS freight
 FROM delivered_items d LEFT JOIN seller_states s ON d.seller_id = s.seller_id
 GROUP BY d.seller_id, s.seller_state
 """
 
-SELLER_TO_CUSTOMER_STATE_FLOWS_SQL = SILVER_CTES + CATEGORIZED_ITEMS_CTE + _SELLER_STATES_CTE + f"""
+SELLER_TO_CUSTOMER_STATE_FLOWS_SQL = SILVER_CTES + CATEGORIZED_ITEMS_CTE + SELLER_STATES_CTE + f"""
 SELECT s.seller_state, c.customer_state, count(*) AS item_rows, {q.money('sum(d.price)')} AS revenue
 FROM delivered_items d JOIN silver_customers c USING (customer_id)
 LEFT JOIN seller_states s ON d.seller_id = s.seller_id

@@ -19,11 +19,12 @@ Both yield bronze-shaped rows: the feed columns plus ``_ingestion_time`` and
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
 LINEAGE = ("_ingestion_time", "_source_file")
 
@@ -197,27 +198,63 @@ def read_landing_csv(
     feed: Feed,
     clock: Column | None = None,
     strict_header: bool = True,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Batch read of every file of ``feed`` in a landing directory, as bronze rows.
 
     ``_source_file`` is the real file name; ``_ingestion_time`` is ``clock``
-    (default: the load time).  With ``strict_header=False`` each file's own
-    header names its columns: their order may differ, missing ones are NULL and
-    extra ones pass through.
+    (default: the load time; :func:`arrival_time` gives the file's own).  With
+    ``strict_header=False`` each file's own header names its columns: their
+    order may differ, missing ones are NULL and extra ones pass through.  Files
+    in subfolders are read too, and text may hold line breaks; for feeds
+    without any, ``line_breaks=False`` lets several tasks share a large file.
     """
     if strict_header:
         return _stamp(_csv_reader(spark.read, feed).option("pathGlobFilter", feed.glob).csv(directory), clock)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", feed.glob).load(directory).select("path").collect()
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in files:
-        header = _csv_reader(spark.read, feed, strict_header=False).csv(file.path).columns
-        by_header.setdefault(tuple(header), []).append(file.path)
-    lineage = [StructField("_ingestion_time", TimestampType()), StructField("_source_file", StringType())]
-    rows = spark.createDataFrame([], StructType([*feed.text_schema().fields, *lineage]))
-    for paths in by_header.values():
-        part = _stamp(_csv_reader(spark.read, feed, strict_header=False).csv(paths), clock)
-        rows = rows.unionByName(part, allowMissingColumns=True)
-    return rows
+    headers = _headers(spark, directory, feed)
+    names = list(dict.fromkeys([*feed.columns, *sorted({name for _, header in headers for name in header})]))
+    places = [f"_{n}" for n in range(max((len(header) for _, header in headers), default=1))]
+    rows = (
+        _all_files(_csv_reader(spark.read, feed, strict_header=False), feed)
+        .option("multiLine", line_breaks)
+        .schema(StructType([StructField(p, StringType()) for p in places]))
+        .csv(directory)
+        .select(
+            F.array(*places).alias("_values"),
+            F.col("_metadata.file_path").alias("_path"),
+            (clock if clock is not None else F.current_timestamp()).alias("_ingestion_time"),
+            F.col("_metadata.file_name").alias("_source_file"),
+        )
+    )
+    named = spark.createDataFrame(headers, "_path string, _header array<string>")
+    value = {n: F.get("_values", (F.array_position("_header", F.lit(n)) - 1).cast("int")) for n in names}
+    return rows.join(named, "_path").select(*[F.nullif(v, F.lit("")).alias(n) for n, v in value.items()], *LINEAGE)
+
+
+def arrival_time() -> Column:
+    """When a landed file was last written, as the clock of :func:`read_landing_csv`."""
+    return F.col("_metadata.file_modification_time")
+
+
+def _all_files(reader, feed: Feed):
+    return reader.option("pathGlobFilter", feed.glob).option("recursiveFileLookup", True)
+
+
+def _headers(spark: SparkSession, directory: str, feed: Feed) -> list[tuple[str, list[str]]]:
+    """Path and column names of each file, from one job over all files."""
+    lines = _all_files(spark.read, feed).text(directory).filter("_metadata.file_block_start = 0")
+    # A task reads a file from its top, so the first line has the lowest number.
+    lines = lines.select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("line"))
+    first = lines.groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    return [(row.path, next(csv.reader([row.header.removeprefix("\ufeff")]), [])) for row in first.collect()]
+
+
+def land_csv(spark: SparkSession, directory: str, landing: str, clock: Column | None = None) -> None:
+    """Add the CSV files of all feeds to the landed tables in ``landing``, which every report reads."""
+    for feed in FEEDS.values():
+        rows = read_landing_csv(spark, directory, feed, clock, strict_header=False)
+        rows = rows.select(*feed.columns, F.col("_source_file").alias("landing_file"), F.col("_ingestion_time").alias("landed_at"))
+        rows.write.mode("append").parquet(f"{landing.rstrip('/')}/{feed.table}.parquet")
 
 
 def stream_landing_csv(
