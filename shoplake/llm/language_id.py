@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.fitting import fit, in_fold, sample_of
-from shoplake.llm.words import Block, letter_hashes, prefix_hashes, text_blocks, window_hashes
+from shoplake.llm.words import Block, character_edges, letter_hashes, prefix_hashes, run_hashes, text_blocks
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 #: Labelled documents to learn from, and those among them that all texts are compared with, at most.
@@ -51,7 +51,7 @@ def _present(block: Block) -> np.ndarray:
     for first in range(0, len(text), ROWS):
         own = text[first : first + ROWS]
         cuts = bounds[first : first + len(own) + 1]
-        found = _of_pieces(block.data[cuts[0] : cuts[-1] + max(NGRAMS) - 1], np.diff(cuts), block.ends[own] - cuts[0])
+        found = _of_pieces(block.data[cuts[0] : cuts[-1] + 4 * max(NGRAMS)], np.diff(cuts), block.ends[own] - cuts[0])
         starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
         out[own[starts]] += np.add.reduceat(found, starts) if len(starts) < len(own) else found
     return out / pieces[:, None].astype(np.float32)
@@ -61,10 +61,12 @@ def _of_pieces(data: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> np.ndar
     """One row per piece. An n-gram belongs to the piece in which it starts, and must end by the end of the text."""
     out = np.zeros((len(sizes), 1 << HASH_BITS), np.float32)
     prefix = prefix_hashes(letter_hashes(data))
-    row, end = np.repeat(np.arange(len(sizes)) << HASH_BITS, sizes), np.repeat(ends, sizes)
+    edges = character_edges(data)
+    own = edges[: np.searchsorted(edges, sizes.sum())]
+    row, end = np.repeat(np.arange(len(sizes)) << HASH_BITS, sizes)[own], np.repeat(ends, sizes)[own]
     for size in NGRAMS:
-        found = (window_hashes(prefix, size)[: len(row)] >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-        whole = np.arange(size, len(found) + size) <= end[: len(found)]
+        found = (run_hashes(prefix, edges, size)[: len(own)] >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        whole = edges[size : len(found) + size] <= end[: len(found)]
         out.ravel()[(found + row[: len(found)])[whole]] = 1
     return out / np.sqrt(np.maximum(1, out.sum(axis=1, keepdims=True)))
 

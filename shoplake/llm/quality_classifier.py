@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.fitting import fit, in_fold, sample_of
-from shoplake.llm.words import VISIBLE_CASED, Block, find_words, letter_hashes, prefix_hashes, text_blocks, window_hashes
+from shoplake.llm.words import VISIBLE_CASED, Block, character_runs, find_words, letter_hashes, prefix_hashes, text_blocks
 
 FOLDS, HELD_OUT_FOLD = 5, 0
 #: Labelled documents to learn from, at most.
@@ -38,19 +38,14 @@ class Embeddings(NamedTuple):
 
 
 def _features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text bounds and hashed features, for words and for each length of character runs (in UTF-8 bytes)."""
+    """Text bounds and hashed features, for words and for each length of character runs."""
     shift = np.uint64(64 - HASH_BITS)
     words = find_words(block, VISIBLE_CASED)
     yield np.searchsorted(words.row, np.arange(len(block.ends) + 1)), (words.hash >> shift).astype(np.int32)
     prefix = prefix_hashes(letter_hashes(block.data, lower=False))
-    lengths = block.ends - block.starts
     for size in NGRAMS:
-        own = (window_hashes(prefix, size) >> shift).astype(np.int32)
-        whole = np.ones(len(own), bool)
-        for back in range(1, size):
-            place = block.ends - back
-            whole[place[(place >= block.starts) & (place < len(own))]] = False
-        yield np.r_[0, np.cumsum(np.maximum(0, lengths - size + 1))], own[whole]
+        counts, hashes = character_runs(block, prefix, size)
+        yield np.r_[0, np.cumsum(counts)], (hashes >> shift).astype(np.int32)
 
 
 def _learn(sample: pa.Table) -> Embeddings:

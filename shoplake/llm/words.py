@@ -163,3 +163,29 @@ def window_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
     if len(prefix) <= size:
         return np.zeros(0, np.uint64)
     return (prefix[size:] - prefix[:-size]) * powers(len(prefix), inverse=True)[: len(prefix) - size] * _STEP
+
+
+def character_edges(data: np.ndarray) -> np.ndarray:
+    """Places where a character of UTF-8 text starts, and the end of the text."""
+    return np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]
+
+
+def run_hashes(prefix: np.ndarray, edges: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the `size` characters from every character on, good in its upper bits."""
+    if len(edges) == len(prefix):
+        return window_hashes(prefix, size)
+    start, end = edges[:-size], edges[size:]
+    return (prefix[end] - prefix[start]) * powers(len(prefix), inverse=True)[start] * _STEP
+
+
+def character_runs(block: Block, prefix: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many runs of `size` characters each text has, and the hash of each, in order."""
+    edges = character_edges(block.data)
+    hashes = run_hashes(prefix, edges, size)
+    ends = np.searchsorted(edges[:-1], block.ends)
+    lengths = np.diff(ends, prepend=0)
+    whole = np.ones(len(hashes), bool)
+    for back in range(1, size):
+        place = ends - back
+        whole[place[(lengths >= back) & (place < len(hashes))]] = False
+    return np.maximum(0, lengths - size + 1), hashes[whole]
