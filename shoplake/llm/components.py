@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.scratch import checkpoint_folder
 
+#: Links per partition. Links get fewer from step to step, and empty partitions cost more than they do.
+PARTITION_LINKS = 250_000
+
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """The component of every id that has a link: columns id and component, its smallest id.
@@ -25,13 +28,15 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     )
     state = None
     while state != (state := links.agg(F.count("*"), F.sum(F.hash("high", "low").cast("long"))).first()):
+        links = links.coalesce(state[0] // PARTITION_LINKS + 1)
         links = _point_lower(_point_higher(links)).checkpoint()
     members = links.select(F.col("high").alias("id"), F.col("low").alias("component"))
     return members.union(links.select("low", "low").distinct())
 
 
 def _point_higher(links: DataFrame) -> DataFrame:
-    both = links.select(F.col("high").alias("id"), F.col("low").alias("other")).union(links.select("low", "high"))
+    # Both directions by one pass: a union would need a shuffle even where all links are in one partition.
+    both = links.select(F.inline(F.expr("array(struct(high AS id, low AS other), struct(low AS id, high AS other))")))
     lowest = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("lowest"))
     return (
         both.filter("other > id").join(lowest, "id")
@@ -41,5 +46,7 @@ def _point_higher(links: DataFrame) -> DataFrame:
 
 def _point_lower(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = links.join(lowest, "high").filter("low > lowest").select(F.col("low").alias("high"), F.col("lowest").alias("low"))
-    return moved.union(lowest.select("high", "lowest")).distinct()
+    # The link to the lowest neighbour stays; the others are handed on to it.
+    return links.join(lowest, "high").select(
+        F.when(F.col("low") > F.col("lowest"), F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low")
+    ).distinct()
