@@ -42,7 +42,7 @@ def character_shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of all lines; of equal lines in a batch only one has bands and a sketch."""
+    """Places of all lines; of equal lines in a batch only one has bands."""
     for batch in batches:
         first = np.zeros(batch.num_rows, bool)
         first[np.unique(batch["id"].to_numpy(), return_index=True)[1]] = True
@@ -50,7 +50,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if again.num_rows:
             yield pa.record_batch({
                 **{name: again[name] for name in _PLACE},
-                "bands": pa.nulls(again.num_rows, pa.list_(pa.int64())), "sketch": pa.nulls(again.num_rows, pa.binary()),
+                "bands": pa.nulls(again.num_rows, pa.list_(pa.int64())),
             })
         batch = batch.filter(pa.array(first))
         for block in text_blocks(batch["line"]):
@@ -65,7 +65,6 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 **{name: own[name] for name in _PLACE},
                 "bands": pa.ListArray.from_arrays(np.arange(len(full) + 1, dtype=np.int32) * keys.shape[1], keys.ravel()),
-                "sketch": pa.array(list(map(bytes, signatures.astype(np.uint8))), pa.binary()),
             })
 
 
@@ -87,7 +86,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = _lines(documents)
     sketches = stored(lines.select(*_PLACE, "line").mapInArrow(
-        _sketches, "doc_id long, document long, place int, id long, bands array<long>, sketch binary"
+        _sketches, "doc_id long, document long, place int, id long, bands array<long>"
     ))
     groups = near_groups(sketches, lines.select("id", F.col("line").alias("text")), character_shingles, SIMILAR_PERCENT)
     groups = small_side(stored(groups.filter("id != component")))

@@ -1,19 +1,15 @@
 """Groups of similar items, found by banded signatures and confirmed on full sets.
 
-Works in three steps that never list the pairs within a group:
-
-1. Items that share a band of their signatures are compared, by signature, with
-   the lowest and the next lower id of that band. What looks alike is joined into
-   candidate clusters. Where a band still holds items of several clusters, as
-   those of unlike texts with a common passage do, it is split by the items'
-   other bands until few are left together. These are all compared with each
-   other, and clusters that have items alike become one.
-2. Within each cluster items are compared on their full sets. An item that has
-   been linked is not compared again with the rest of its component, so a
-   cluster of copies costs a few comparisons per item.
-3. Clusters over `CLUSTER_ITEMS` are cut into parts of that size. All parts
-   hold the same few items of the cluster, which connects them; items that are
-   still apart from the cluster's main component are then compared with all of it.
+All items that share a band of their signatures are compared with each other on
+their full sets, without listing the pairs within a group of copies:
+
+1. Items under one band key form a group. Keys with the same items, as near
+   copies mostly have, count as one group.
+2. Within a group, an item that has been linked is not compared again with the
+   rest of its component, so copies cost a few comparisons per item.
+3. Groups over `CLUSTER_ITEMS` are cut into parts of that size. All parts hold
+   the same few items of the group, which connects them; items that are still
+   apart from the group's main component are then compared with all of it.
 """
 
 from __future__ import annotations
@@ -29,15 +25,12 @@ from shoplake.llm.components import connected_components
 from shoplake.llm.scratch import small_side, stored
 from shoplake.llm.words import Block, mix, powers, text_blocks
 
-#: Items of a cluster that one task compares with each other.
+#: Items of a group that one task compares with each other.
 CLUSTER_ITEMS = 4000
-#: Items that all parts of a large cluster share.
+#: Items that all parts of a large group share.
 SHARED_ITEMS = 16
-#: Items of different clusters under one band that are all compared with each other.
+#: Items apart from the main component of a large group that meet one of its parts at a time.
 GROUP_ITEMS = 4000
-#: Items that stand for their cluster under a band when it meets other clusters there.
-#: Items of a cluster are mostly alike, and each band has others stand for it.
-REPRESENTATIVES = 32
 #: Small parts are compared together, in tables of about this size.
 TABLE_BYTES = 1 << 21
 
@@ -63,101 +56,37 @@ def band_keys(signatures: np.ndarray, width: int) -> np.ndarray:
     return mix(keys + mix(np.arange(1, values // width + 1, dtype=np.uint64))).view(np.int64)
 
 
-def near_groups(sketches: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
+def near_groups(bands: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     """Columns id and component of all items with a partner of `percent` Jaccard similarity or more.
 
-    `sketches` has id (long), bands (array of long) and sketch (one byte per
-    signature value); `texts` has id and text. Rows of one id have equal sets. component is the smallest id that can be reached over links.
-    Items without a partner may be missing or be a component of their own.
+    `bands` has id (long) and bands (array of long); `texts` has id and text.
+    Rows of one id have equal sets. Every pair of items with a band in common is
+    decided. component is the smallest id that can be reached over links. Items
+    without a partner may be missing or be a component of their own.
     """
-    clusters = connected_components(_candidates(sketches, percent), "id", "lead")
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("items"))
-    clusters = stored(clusters.join(sizes, "component").select("id", "component", "items"))
-    texts = stored(texts.join(small_side(clusters), "id").dropDuplicates(["id"]))
-    links = stored(_linked(_in_parts(texts), sets_of, percent))
-    if not texts.filter(F.col("items") > CLUSTER_ITEMS).head(1):
-        return links.select("id", F.col("lead").alias("component"))
-    found = stored(connected_components(links.select("id", "lead"), "id", "lead"))
-    links = links.select("id", "lead").union(_linked(_leftovers(texts, found), sets_of, percent).select("id", "lead"))
-    return connected_components(links, "id", "lead")
-
-
-def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
-    keys = sketches.select("id", F.explode("bands").alias("key")).filter("id IS NOT NULL AND key IS NOT NULL")
+    groups = _groups(bands)
+    wanted = small_side(stored(groups.select("id").distinct()))
+    texts = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]))
+    links = stored(_linked(_in_parts(groups), texts, sets_of, percent))
+    found = connected_components(links, "id", "lead")
+    large = groups.filter(F.col("items") > CLUSTER_ITEMS)
+    if not large.head(1):
+        return found
+    found = stored(found)
+    more = _linked(_leftovers(large, found), texts, sets_of, percent)
+    return connected_components(found.select("id", F.col("component").alias("lead")).union(more), "id", "lead")
+
+
+def _groups(bands: DataFrame) -> DataFrame:
+    """Columns group, id and items (their number) of all sets of two or more items that share a band."""
+    keys = bands.select("id", F.explode("bands").alias("key")).filter("id IS NOT NULL AND key IS NOT NULL")
     # One sorted pass: most keys belong to a single item, so grouping them and joining the groups back costs far more.
     met = stored(keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_neighbours, "key long, id long, lead long"))
-    pairs = stored(met.select("id", "lead").distinct())
-    wanted = small_side(stored(pairs.select("id").union(pairs.select("lead")).distinct()))
-    own = sketches.filter("sketch IS NOT NULL").select("id", "sketch", "bands").join(wanted, "id", "left_semi")
-    own = stored(own.dropDuplicates(["id"]))
-    other = own.select(F.col("id").alias("lead"), F.col("sketch").alias("lead_sketch"))
-    # Two steps of the wanted similarity apart at most, less what an estimate may be off.
-    least = max(0.25, 2 * percent / 100 - 1) - 0.05
-    links = pairs.join(own.drop("bands"), "id").join(other, "lead").mapInArrow(_alike(least), "id long, lead long")
-    clusters = stored(connected_components(links, "id", "lead"))
-    return clusters.select("id", F.col("component").alias("lead")).union(_across(met, clusters, own, least))
-
-
-def _across(met: DataFrame, clusters: DataFrame, own: DataFrame, least: float) -> DataFrame:
-    """Links between clusters that have items alike under a common key.
-
-    A crowded key is split by each later band of its items. Items alike share
-    several bands and stay together in some part; items with all bands in common
-    are alike and have one cluster already, so the parts get small in the end.
-    """
-    items = stored(own.join(clusters, "id", "left").withColumn("cluster", F.coalesce("component", "id")).drop("component"))
-    named = items.select("id", "cluster")
-    own_cluster = Window.partitionBy("key", "cluster").orderBy(F.xxhash64("key", "id"), "id")
-    members = met.select("key", "id").union(met.select("key", "lead")).distinct().join(small_side(named), "id")
-    members = members.withColumn("place", F.row_number().over(own_cluster)).filter(F.col("place") <= REPRESENTATIVES).select("key", "id")
-    # Two items of a key have met already, those of its parts haven't.
-    links, least_items, level = None, 3, 0
-    while True:
-        sizes = members.join(small_side(named), "id").groupBy("key").agg(F.count("*").alias("n"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
-        mixed = small_side(stored(sizes.filter((F.col("n") >= least_items) & (F.col("low") < F.col("high"))).select("key", "n")))
-        members = stored(members.join(mixed, "key"))
-        few = members.filter(F.col("n") <= GROUP_ITEMS).join(items, "id").select("key", "cluster", "sketch")
-        found = few.repartition("key").sortWithinPartitions("key").mapInArrow(_joined(least), "id long, lead long")
-        links = found if links is None else links.union(found)
-        crowded = members.filter(F.col("n") > GROUP_ITEMS)
-        if not crowded.head(1):
-            return links
-        used = F.expr("array_position(bands, key)") if not level else F.col("used")
-        later = crowded.join(items.select("id", "bands"), "id").withColumn("used", used.cast("int"))
-        later = later.select("id", "key", "used", F.posexplode(F.expr("slice(bands, used + 1, size(bands))")).alias("place", "band"))
-        members = later.select(F.xxhash64("key", "band").alias("key"), "id", (F.col("used") + F.col("place") + 1).alias("used"))
-        least_items, level = 2, level + 1
-
-
-def _joined(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs_of(batches, ["key"], TABLE_BYTES):
-            key = table["key"].to_numpy()
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(key), -1)
-            names, cluster = np.unique(table["cluster"].to_numpy(), return_inverse=True)
-            root = np.arange(len(names))
-            one, step = np.arange(len(key)), 1
-            # Each step compares every item with the one so many places further on under its key.
-            while len(one := one[: np.searchsorted(one, len(key) - step)]) and len(one := one[key[one] == key[one + step]]):
-                a, b = cluster[one], cluster[one + step]
-                apart = root[a] != root[b]
-                a, b, at = a[apart], b[apart], one[apart]
-                near = (sketch[at] == sketch[at + step]).mean(axis=1) >= least
-                _join(root, a[near], b[near])
-                step += 1
-            moved = root != np.arange(len(names))
-            yield pa.record_batch({"id": names[moved], "lead": names[root[moved]]})
-
-    return run
-
-
-def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give each a and b the same root; `root` leads every number to its root directly, before and after."""
-    while (apart := root[a] != root[b]).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root[:] = root[root]
+    members = met.select("key", "id").union(met.select("key", "lead")).distinct()
+    items = [F.count("*").alias("items"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("all")]
+    groups = members.groupBy("key").agg(*items).groupBy("items", "low", "high", "all").agg(F.min("key").alias("key"))
+    groups = small_side(stored(groups.select("key", "items")))
+    return stored(members.join(groups, "key").select(F.col("key").alias("group"), "id", "items"))
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,68 +107,53 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.array([key[-1:], id_[-1:], lowest[-1:]])
 
 
-def _alike(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                one, two = (
-                    np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                    for name in ("sketch", "lead_sketch")
-                )
-                yield batch.filter(pa.array((one == two).mean(axis=1) >= least)).select(["id", "lead"])
-
-    return run
-
-
-def _in_parts(texts: DataFrame) -> DataFrame:
-    """Give each item its part of its cluster; the shared items go to all parts."""
+def _in_parts(groups: DataFrame) -> DataFrame:
+    """Give each item its part of its group; the shared items go to all parts."""
     parts = F.ceil(F.col("items") / CLUSTER_ITEMS).cast("int")
-    small = texts.filter(F.col("items") <= CLUSTER_ITEMS).withColumn("part", F.lit(0))
-    large = texts.filter(F.col("items") > CLUSTER_ITEMS)
-    ranked = large.select("id", "component").withColumn(
-        "place", F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("id"), "id"))
-    ).filter(F.col("place") <= SHARED_ITEMS)
-    shared = large.join(ranked.select("id"), "id", "left_semi").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    rest = large.join(ranked.select("id"), "id", "left_anti").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-    return small.unionByName(shared).unionByName(rest)
-
-
-def _leftovers(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """Items of large clusters outside the main component, next to every part of their cluster."""
+    small = groups.filter(F.col("items") <= CLUSTER_ITEMS).withColumn("part", F.lit(0))
+    large = groups.filter(F.col("items") > CLUSTER_ITEMS)
+    order = Window.partitionBy("group").orderBy(F.xxhash64("id"), "id")
+    shared = large.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SHARED_ITEMS).drop("place")
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # A shared item is in its own part already.
+    own = large.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    return small.union(own.union(shared).distinct())
+
+
+def _leftovers(large: DataFrame, found: DataFrame) -> DataFrame:
+    """Items of large groups outside the main component, next to every part of their group."""
     parts = F.ceil(F.col("items") / CLUSTER_ITEMS).cast("int")
-    large = texts.filter(F.col("items") > CLUSTER_ITEMS)
-    grouped = large.join(found.select("id", F.col("component").alias("group")), "id", "left").withColumn(
-        "group", F.coalesce("group", "id")
-    )
-    main = grouped.groupBy("component", "group").agg(F.count("*").alias("n")).groupBy("component").agg(
-        F.max_by("group", F.struct("n", "group")).alias("main")
+    linked = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = linked.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main")
     )
-    apart = grouped.join(main, "component").filter("group != main")
-    chunks = apart.groupBy("component").agg(F.ceil(F.count("*") / CLUSTER_ITEMS).cast("int").alias("chunks"))
-    each = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    left = apart.join(chunks, "component").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
+    apart = stored(linked.join(main, "group").filter("component != main").select("group", "id", "items"))
+    chunks = apart.groupBy("group").agg(F.ceil(F.count("*") / GROUP_ITEMS).cast("int").alias("chunks"))
+    left = apart.join(chunks, "group").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
     left = left.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    all_items = large.join(chunks, "component").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("chunk", each)
-    columns = ["id", "text", "component", "items", (F.col("part") * F.col("chunks") + F.col("chunk")).alias("part")]
-    return left.select(*columns).union(all_items.select(*columns)).dropDuplicates(["id", "component", "part"])
+    all_items = large.join(chunks, "group").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    all_items = all_items.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    columns = ["group", "id", (F.col("part") * F.col("chunks") + F.col("chunk")).alias("part")]
+    return left.select(*columns).union(all_items.select(*columns)).distinct()
 
 
-def _linked(texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
+def _linked(places: DataFrame, texts: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     """Links of each item to the smallest id of its component within its part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs_of(batches, ["component", "part"], TABLE_BYTES):
+        for table in runs_of(batches, ["group", "part"], TABLE_BYTES):
             ids = table["id"].to_numpy()
-            keys = np.stack([table[name].to_numpy() for name in ("component", "part")])
+            keys = np.stack([table[name].to_numpy() for name in ("group", "part")])
             part = np.r_[0, np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))]
             roots = _components_of(table["text"], part, sets_of, percent)
             lowest = np.full(len(ids), np.iinfo(np.int64).max)
             np.minimum.at(lowest, roots, ids)
-            yield pa.record_batch({"id": ids, "lead": lowest[roots]})
+            lead = lowest[roots]
+            yield pa.record_batch({"id": ids[lead != ids], "lead": lead[lead != ids]})
 
     return (
-        texts.select("id", "text", "component", "part")
-        .repartition("component", "part").sortWithinPartitions("component", "part")
+        places.join(texts, "id").select("id", "text", "group", "part")
+        .repartition("group", "part").sortWithinPartitions("group", "part")
         .mapInArrow(run, "id long, lead long")
     )
 
