@@ -46,18 +46,18 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.bincount(rows, minlength=len(block.ends))
             full = np.flatnonzero(sizes)
             total, mixed = np.zeros((2, len(sizes)), np.int64)
-            bands, sketch = [None] * len(sizes), [None] * len(sizes)
+            bands = [None] * len(sizes)
             if len(full):
                 starts = np.r_[0, np.cumsum(sizes[full])[:-1]]
                 total[full] = np.add.reduceat(hashes, starts).view(np.int64)
                 mixed[full] = np.add.reduceat(mix(hashes), starts).view(np.int64)
                 signatures = min_max_signatures(hashes, starts)
-                for row, keys, values in zip(full.tolist(), band_keys(signatures, BAND_WIDTH), signatures.astype(np.uint8)):
-                    bands[row], sketch[row] = keys, values.tobytes()
+                for row, keys in zip(full.tolist(), band_keys(signatures, BAND_WIDTH)):
+                    bands[row] = keys
             yield pa.record_batch({
                 "id": batch["id"].slice(block.first, len(sizes)),
                 "n_shingles": sizes, "total": total, "mixed": mixed,
-                "bands": pa.array(bands, pa.list_(pa.int64())), "sketch": pa.array(sketch, pa.binary()),
+                "bands": pa.array(bands, pa.list_(pa.int64())),
             })
 
 
@@ -75,16 +75,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Extra columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    schema = "id long, n_shingles long, total long, mixed long, bands array<long>, sketch binary"
+    schema = "id long, n_shingles long, total long, mixed long, bands array<long>"
     sketches = stored(texts.mapInArrow(_sketches, schema))
     same_set = ["n_shingles", "total", "mixed"]
     # Equal sets are one item from here on, under their smallest id.
     items = (
         sketches.filter("n_shingles > 0 and id is not null").groupBy(*same_set)
-        .agg(F.min("id").alias("item"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+        .agg(F.min("id").alias("item"), F.first("bands").alias("bands"))
     )
     items = stored(items)
-    groups = near_groups(items.select(F.col("item").alias("id"), "bands", "sketch"), texts, word_shingles, SIMILAR_PERCENT)
+    groups = near_groups(items.select(F.col("item").alias("id"), "bands"), texts, word_shingles, SIMILAR_PERCENT)
     groups = items.select(*same_set, "item").join(groups.select(F.col("id").alias("item"), "component"), "item", "left")
     groups = groups.select(*same_set, F.coalesce("component", "item").alias("component"))
     return (
