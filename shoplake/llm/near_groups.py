@@ -31,6 +31,8 @@ CLUSTER_ITEMS = 4000
 SHARED_ITEMS = 16
 #: Items apart from the main component of a large group that meet one of its parts at a time.
 GROUP_ITEMS = 4000
+#: Parts with more items than this are first split by the rare elements of their items.
+CROWDED_ITEMS = 500
 #: Small parts are compared together, in tables of about this size.
 TABLE_BYTES = 1 << 21
 
@@ -185,8 +187,7 @@ def _components_of(texts: pa.ChunkedArray, part: np.ndarray, sets_of: SetsOf, pe
     """For each text the number of one text of its component.
 
     `part` has the part of each text, counted from 0 in ascending order. Texts
-    are compared within their part only; each step takes one text of every part
-    and compares it with those of its part that no component has yet.
+    are compared within their part only.
     """
     rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     salts = mix(np.arange(1, len(texts) + 1, dtype=np.uint64))
@@ -197,8 +198,59 @@ def _components_of(texts: pa.ChunkedArray, part: np.ndarray, sets_of: SetsOf, pe
         hashes.append(value ^ salts[part[rows[-1]]])
     rows, codes = np.concatenate(rows), np.unique(np.concatenate(hashes), return_inverse=True)[1]
     sizes = np.bincount(rows, minlength=len(texts))
+    if np.bincount(part).max(initial=0) <= CROWDED_ITEMS:
+        return _compared(codes, sizes, part, percent)
+    # Texts of one part that no shared rare elements connect needn't be compared: they become parts of their own.
+    apart = _sharing_rare_elements(rows, codes, sizes, percent)
+    codes = np.unique(apart[rows] * len(codes) + codes, return_inverse=True)[1]
+    order = np.argsort(apart, kind="stable")
+    starts = (np.cumsum(sizes) - sizes)[order]
+    codes = codes[np.arange(len(codes)) + np.repeat(starts - np.cumsum(sizes[order]) + sizes[order], sizes[order])]
+    roots = np.empty(len(texts), np.int64)
+    roots[order] = order[_compared(codes, sizes[order], np.unique(apart[order], return_inverse=True)[1], percent)]
+    return roots
+
+
+def _sharing_rare_elements(rows: np.ndarray, codes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each text, equal for texts that may be linked.
+
+    With the elements of all sets in one order, two sets of `percent` similarity
+    have one in common among the first `100 - percent` per cent of each, and one more.
+    Rare elements come first, so that few unlike texts share any of these.
+    """
+    counts = np.bincount(codes)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    ordered = rows * len(counts) + rank[codes]
+    ordered.sort()
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = place <= (sizes - -(-percent * sizes // 100))[rows]
+    text, element = rows[first], ordered[first] % len(counts)
+    by_element = np.argsort(element, kind="stable")
+    text, element = text[by_element], element[by_element]
+    same = element[1:] == element[:-1]
+    root = np.arange(len(sizes))
+    _join(root, text[1:][same], text[:-1][same])
+    return root
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give each a and b the same root; `root` leads every number to its root directly, before and after."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _compared(codes: np.ndarray, sizes: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
+    """For each text the number of one text of its component; `codes` has the elements of all texts in order.
+
+    Each step takes one text of every part and compares it with those of its
+    part that no component has yet.
+    """
     bounds = np.r_[0, np.cumsum(sizes)]
-    roots = np.arange(len(texts))
+    roots = np.arange(len(sizes))
     marked = np.zeros(codes.max(initial=0) + 1, bool)
     # `open_` holds texts that no component has yet, with their elements next to each other.
     open_ = np.flatnonzero(sizes)

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplake.llm import near_groups
@@ -30,3 +32,31 @@ def test_one_item_of_a_large_group_links_another(spark, monkeypatch, sets_of, cl
     found = {row.id: row.component for row in near_groups.near_groups(bands, texts, sets_of, 75).collect()}
     assert {i for i, component in found.items() if component == 0} == {*range(200), 500}
     assert all(component in (0, i) for i, component in found.items())
+
+
+@pytest.mark.parametrize("percent", [50, 75, 90])
+def test_splitting_by_rare_elements_loses_no_link(monkeypatch, percent):
+    rng = random.Random(percent)
+    template, texts = random_words(rng, 8).split(), []
+    for _ in range(150):
+        texts.append([*template, *random_words(rng, 8).split()])
+    for _ in range(250):
+        copy = list(rng.choice(texts))
+        for _ in range(rng.randrange(5)):
+            copy[rng.randrange(len(copy))] = random_words(rng, 1)
+        texts.append(copy)
+    column = pa.chunked_array([[" ".join(words) for words in texts] + ["", None]])
+    part = np.arange(len(column)) // 300
+
+    def components():
+        roots = near_groups._components_of(column, part, character_shingles, percent)
+        return [min(np.flatnonzero(roots == root)) for root in roots]
+
+    expected = components()
+    assert len(set(expected)) < len(column)
+    monkeypatch.setattr(near_groups, "CROWDED_ITEMS", 1)
+    assert components() == expected
+    compared = []
+    monkeypatch.setattr(near_groups, "_compared", lambda codes, sizes, part, percent: compared.extend(part) or np.arange(len(sizes)))
+    near_groups._components_of(column.slice(0, 150), np.zeros(150, np.int64), character_shingles, 75)
+    assert len(set(compared)) == 150  # Texts with only their template in common are never compared.
