@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ KNOWN_CHARS = 10_000_000
 NEW_WORDS = 5000
 #: Characters of text that are aligned together.
 TOGETHER_CHARS = 500_000
+#: Links that are counted or scored together.
+TOGETHER_LINKS = 500_000
 #: Between a word and the next one's spaces both tokenizers always cut.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= +\S)")
 
@@ -192,9 +195,9 @@ class Aligner:
         return [hashlib.sha256(data[start : end - 1]).hexdigest() if end > start else "" for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
-def _together(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch where its texts reach `TOGETHER_CHARS`; a longer text stands alone."""
-    part = np.cumsum([len(t or "") for t in batch["text"].to_pylist()]) // TOGETHER_CHARS
+def _together(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the sizes of its rows add up to `most`; a larger row stands alone."""
+    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
 
@@ -213,7 +216,7 @@ def aligned_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_level_tokenizer(byte_level), piece_tokenizer(pieces))
-        for batch in (part for whole in batches for part in _together(whole)):
+        for batch in (part for whole in batches for part in _together(whole, pc.utf8_length(whole["text"]), TOGETHER_CHARS)):
             yield pa.record_batch({"doc_id": batch["doc_id"], **aligner.align(batch["text"].to_pylist())})
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, linked_a array<int>, linked_b array<int>"
@@ -222,14 +225,23 @@ def aligned_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> Data
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in the whole corpus: columns a, b and links."""
+    counted = aligned.select("linked_a", "linked_b").mapInArrow(_counted, "a long, b long, links long")
+    return counted.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, links = np.unique(_pairs(batch), return_counts=True)
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The linked pairs of each batch with their counts, a part of the batch at a time."""
+    for batch in batches:
+        parts = [np.unique(_pairs(part), return_counts=True) for part in _linked_together(batch)]
+        if parts:
+            pairs, place = np.unique(np.concatenate([own for own, _ in parts]), return_inverse=True)
+            links = np.zeros(len(pairs), np.int64)
+            np.add.at(links, place, np.concatenate([counts for _, counts in parts]))
             yield pa.record_batch({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "links": links})
 
-    counted = aligned.select("linked_a", "linked_b").mapInArrow(run, "a long, b long, links long")
-    return counted.groupBy("a", "b").agg(F.sum("links").alias("links"))
+
+def _linked_together(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return _together(batch, pc.list_value_length(batch["linked_a"]), TOGETHER_LINKS)
 
 
 def _pairs(batch: pa.RecordBatch) -> np.ndarray:
@@ -253,7 +265,7 @@ def link_scores(aligned: DataFrame) -> DataFrame:
     pairs, links, best = pairs[order], links[order], (links == highest[b])[order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _linked_together(whole)):
             at = np.searchsorted(pairs, _pairs(batch))
             until = np.cumsum(batch["n_groups"].to_numpy())
             sums = [np.diff(np.r_[0, np.cumsum(values[at])][np.r_[0, until]]) for values in (best, links)]

@@ -3,9 +3,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("tokenizers")
@@ -78,3 +81,17 @@ def test_stretches_of_all_lengths():
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.link_scores(token_alignment.aligned_tokens(empty, tokenizer_file("byte_bpe_50k.json"), model())).count() == 0
+
+
+def test_counting_links_takes_little_memory():
+    """A batch of four million links is counted in parts, with the counts of the whole."""
+    rows, links = 4000, 1000
+    ids = np.tile(np.arange(links, dtype=np.int32), rows)
+    column = pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * links, ids)
+    batch = pa.record_batch({"linked_a": column, "linked_b": column})
+    tracemalloc.start()
+    counted = pa.Table.from_batches(token_alignment._counted(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted.to_pydict() == {"a": list(range(links)), "b": list(range(links)), "links": [rows] * links}
+    assert peak < 50_000_000
