@@ -4,7 +4,8 @@ Both tokenizers cut a text into byte ranges. Where a token of each ends at the
 same byte, the two are linked, and the tokens since the last such place form a
 group. Mostly groups hold one token of each, so the search compares the lists
 of ends at a fixed shift, in stretches that double as long as they agree, and
-looks at single tokens only where the cuts differ.
+looks at single tokens only where the cuts differ. Each distinct word is aligned
+once, as no group goes beyond a word.
 
 The tokens of a link end together, so the shorter is the end of the longer. All
 tokens together have only so many ends: whatever the corpus, the table of linked
@@ -16,7 +17,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -98,88 +101,78 @@ def inner_tokens(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
 
 
 class _Side:
-    """One tokenizer, with the tokens of all words met so far in a row."""
+    """One tokenizer, with the bytes of its tokens."""
 
     def __init__(self, encode: Encode, spelled: list[bytes]):
         self.encode, self.spelled = encode, spelled
         self.lengths = np.array([len(s) for s in spelled], np.int64)
         self.digits = np.array([str(i) for i in range(len(spelled))], "S8").view(np.uint8).reshape(-1, 8)
-        self.forget()
-
-    def forget(self) -> None:
-        self.tokens, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
-
-    def learn(self, words: list[str], texts: list[str]) -> np.ndarray:
-        """Add the tokens of `words`, which come from encoding `texts`; tells which of them the tokens spell exactly."""
-        tokens, counts, exact, spelled = [self.tokens], [self.counts], [], self.spelled
-        for start in range(0, len(texts), NEW_WORDS):
-            ids = self.encode(texts[start : start + NEW_WORDS])
-            tokens.append(np.fromiter((i for own in ids for i in own), np.int32))
-            counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            exact += [b"".join([spelled[i] for i in own]) == w.encode() for own, w in zip(ids, words[start:])]
-        self.tokens, self.counts = np.concatenate(tokens), np.concatenate(counts)
-        return np.array(exact)
-
-    def tokens_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of a row of words, and where those of each word end."""
-        first = np.r_[0, np.cumsum(self.counts)]
-        counts = self.counts[codes]
-        ends = np.cumsum(counts)
-        within = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
-        return self.tokens[np.repeat(first[codes], counts) + within], ends
+
+    def tokens(self, texts: list[str], words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of all texts in a row, how many each has, and which texts' tokens spell its word exactly."""
+        ids = self.encode(texts)
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        tokens = np.fromiter(chain.from_iterable(ids), np.int32, counts.sum())
+        data = b"".join(map(self.spelled.__getitem__, tokens.tolist()))
+        ends = _until(np.cumsum(self.lengths[tokens]), counts)
+        exact = np.diff(ends, prepend=0) == np.fromiter(map(len, words), np.int64, len(words))
+        if not exact.all() or data != b"".join(words):
+            starts = [0, *ends.tolist()]
+            exact = np.array([data[start:end] == word for start, end, word in zip(starts, starts[1:], words)], bool)
+        return tokens, counts, exact
+
+
+def _until(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Of running sums, those at the end of each run of `counts` entries."""
+    return np.r_[0, sums][np.cumsum(counts)]
 
 
 class Aligner:
-    """Tokenizes and aligns texts, remembering the words it has met."""
+    """Tokenizes and aligns texts, remembering the groups of the words it has met.
+
+    No group goes beyond its word, since both tokenizers cut there.
+    """
 
     def __init__(self, a: tuple[Encode, list[bytes]], b: tuple[Encode, list[bytes]]):
         self.a, self.b = _Side(*a), _Side(*b)
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
+        # A word that isn't known yet gets the next number.
+        self.codes: defaultdict[str, int] = defaultdict()
+        self.codes.default_factory = self.codes.__len__
         self.chars = 0
-        self.exact = np.zeros(0, bool)
-        self.a.forget()
-        self.b.forget()
-
-    def _words(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of all words in a row, and the number of words of each text; none if the tokens don't spell the text."""
-        if len(self.codes) > KNOWN_WORDS or self.chars > KNOWN_CHARS:
-            self._forget()
-        codes, known, rows = self.codes, len(self.codes), []
-        for text in texts:
-            words = _BETWEEN_WORDS.split(" " + text) if text else []
-            rows.append(np.array([codes.setdefault(w, len(codes)) for w in words], np.int64))
-        if len(codes) > known:
-            new = list(codes)[known:]
+        #: For each word, n_a, n_b and n_groups; zeros if the tokens don't spell it.
+        self.counts = np.zeros((3, 0), np.int32)
+        #: The groups of all words as written, and where those of each word end. An object per word would take far more memory.
+        self.written, self.ends = b"", np.zeros(1, np.int64)
+        #: The last tokens of all groups, of either side.
+        self.linked = np.zeros((2, 0), np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        counts, linked, written, ends = [self.counts], [self.linked], [self.written], [self.ends]
+        for start in range(0, len(words), NEW_WORDS):
+            new = words[start : start + NEW_WORDS]
+            spelled = [word.encode() for word in new]
+            a, n_a, same_a = self.a.tokens(new, spelled)
             # The second tokenizer adds the first space itself.
-            same = self.a.learn(new, new) & self.b.learn(new, [w[1:] for w in new])
-            self.exact = np.r_[self.exact, same]
-            self.chars += sum(map(len, new))
-        rows = [own if self.exact[own].all() else own[:0] for own in rows]
-        return np.concatenate([np.zeros(0, np.int64), *rows]), np.array([len(own) for own in rows], np.int64)
-
-    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
-        """Columns n_a, n_b, n_groups, groups_sha256, linked_a and linked_b, as in `aligned_tokens`."""
-        codes, n_words = self._words(texts)
-        last_word = np.cumsum(n_words)
-        (a, ends_a), (b, ends_b) = self.a.tokens_of(codes), self.b.tokens_of(codes)
-        until_a, until_b = np.r_[0, ends_a][last_word], np.r_[0, ends_b][last_word]
-        inner_a, inner_b = inner_tokens(np.cumsum(self.a.lengths[a]).tolist(), np.cumsum(self.b.lengths[b]).tolist())
-        last_a, last_b = np.ones(len(a), bool), np.ones(len(b), bool)
-        last_a[inner_a] = last_b[inner_b] = False
-        until = np.r_[0, np.cumsum(last_a)][until_a]
-        counts = [np.diff(ends, prepend=0) for ends in (until_a, until_b, until)]
-        bounds = np.r_[0, until].astype(np.int32)
-        return {
-            "n_a": pa.array(counts[0]), "n_b": pa.array(counts[1]), "n_groups": pa.array(counts[2]),
-            "groups_sha256": pa.array(self._digests(a, b, last_a, last_b, until_a, until_b), pa.string()),
-            "linked_a": pa.ListArray.from_arrays(bounds, a[last_a]), "linked_b": pa.ListArray.from_arrays(bounds, b[last_b]),
-        }
-
-    def _digests(self, a, b, last_a, last_b, until_a, until_b) -> list[str]:
-        """Digest of each text's groups, written as `a1,a2|b1;a3|b2,b3`."""
+            b, n_b, same_b = self.b.tokens([word[1:] for word in new], spelled)
+            exact = same_a & same_b
+            a, b, n_a, n_b = a[np.repeat(exact, n_a)], b[np.repeat(exact, n_b)], n_a * exact, n_b * exact
+            inner_a, inner_b = inner_tokens(np.cumsum(self.a.lengths[a]).tolist(), np.cumsum(self.b.lengths[b]).tolist())
+            last_a, last_b = np.ones(len(a), bool), np.ones(len(b), bool)
+            last_a[inner_a] = last_b[inner_b] = False
+            counts.append(np.stack([n_a, n_b, np.diff(_until(np.cumsum(last_a), n_a), prepend=0)]).astype(np.int32))
+            linked.append(np.stack([a[last_a], b[last_b]]))
+            data, until = self._written(a, b, last_a, last_b, np.cumsum(n_a + n_b))
+            written.append(data)
+            ends.append(ends[-1][-1] + until)
+        self.counts, self.linked = np.concatenate(counts, axis=1), np.concatenate(linked, axis=1)
+        self.written, self.ends = b"".join(written), np.concatenate(ends)
+        self.chars += sum(map(len, words))
+
+    def _written(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, until: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """All groups, as `a1,a2|b1;a3|b2,b3;`, and where those of each word end; `until` counts the tokens of both sides up to there."""
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         start_b = np.r_[0, np.flatnonzero(last_b) + 1]
         end_a = np.flatnonzero(last_a) + 1
@@ -190,9 +183,37 @@ class Aligner:
             written[place, :8] = side.digits[ids]
             written[place, 8] = np.where(last, mark[0], ord(","))
         used = written != 0
-        ends = np.r_[0, np.cumsum(used.sum(axis=1))][until_a + until_b]
-        data = written[used].tobytes()
-        return [hashlib.sha256(data[start : end - 1]).hexdigest() if end > start else "" for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        return written[used].tobytes(), np.r_[0, np.cumsum(used.sum(axis=1))][until]
+
+    def _digest(self, row: np.ndarray) -> str:
+        groups = b"".join([self.written[start:end] for start, end in zip(self.ends[row].tolist(), self.ends[row + 1].tolist())])
+        return hashlib.sha256(groups[:-1]).hexdigest() if groups else ""
+
+    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
+        """Columns n_a, n_b, n_groups, groups_sha256, linked_a and linked_b, as in `aligned_tokens`."""
+        if len(self.codes) > KNOWN_WORDS or self.chars > KNOWN_CHARS:
+            self._forget()
+        known = len(self.codes)
+        rows = [np.array([*map(self.codes.__getitem__, _BETWEEN_WORDS.split(" " + text))] if text else [], np.int64) for text in texts]
+        self._learn(list(islice(self.codes, known, None)))
+        rows = [row if self.counts[2, row].all() else row[:0] for row in rows]
+        n_words, codes = np.array([len(row) for row in rows], np.int64), np.concatenate([np.zeros(0, np.int64), *rows])
+        n_a, n_b, n_groups = (np.diff(_until(np.cumsum(own[codes], dtype=np.int64), n_words), prepend=0) for own in self.counts)
+        sizes = self.counts[2].astype(np.int64)
+        first, size = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        linked = self.linked[:, np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)]
+        bounds = np.r_[0, np.cumsum(n_groups)].astype(np.int32)
+        return {
+            "n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups), "groups_sha256": pa.array(map(self._digest, rows), pa.string()),
+            "linked_a": pa.ListArray.from_arrays(bounds, linked[0]), "linked_b": pa.ListArray.from_arrays(bounds, linked[1]),
+        }
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; what Arrow still keeps of the memory of those before goes back to the system."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def _together(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
@@ -216,7 +237,7 @@ def aligned_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_level_tokenizer(byte_level), piece_tokenizer(pieces))
-        for batch in (part for whole in batches for part in _together(whole, pc.utf8_length(whole["text"]), TOGETHER_CHARS)):
+        for batch in (part for whole in _one_by_one(batches) for part in _together(whole, pc.utf8_length(whole["text"]), TOGETHER_CHARS)):
             yield pa.record_batch({"doc_id": batch["doc_id"], **aligner.align(batch["text"].to_pylist())})
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, linked_a array<int>, linked_b array<int>"
@@ -231,7 +252,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The linked pairs of each batch with their counts, a part of the batch at a time."""
-    for batch in batches:
+    for batch in _one_by_one(batches):
         parts = [np.unique(_pairs(part), return_counts=True) for part in _linked_together(batch)]
         if parts:
             pairs, place = np.unique(np.concatenate([own for own, _ in parts]), return_inverse=True)
@@ -265,7 +286,7 @@ def link_scores(aligned: DataFrame) -> DataFrame:
     pairs, links, best = pairs[order], links[order], (links == highest[b])[order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _linked_together(whole)):
+        for batch in (part for whole in _one_by_one(batches) for part in _linked_together(whole)):
             at = np.searchsorted(pairs, _pairs(batch))
             until = np.cumsum(batch["n_groups"].to_numpy())
             sums = [np.diff(np.r_[0, np.cumsum(values[at])][np.r_[0, until]]) for values in (best, links)]

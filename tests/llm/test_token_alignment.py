@@ -78,6 +78,18 @@ def test_stretches_of_all_lengths():
         assert inner == tuple([k for k, end in enumerate(own) if end not in other] for own, other in (cuts, cuts[::-1]))
 
 
+def test_repeated_words_are_aligned_once(monkeypatch):
+    searched = []
+    search = token_alignment.inner_tokens
+    monkeypatch.setattr(token_alignment, "inner_tokens", lambda a, b: searched.append(len(a)) or search(a, b))
+    aligner = token_alignment.Aligner(
+        token_alignment.byte_level_tokenizer(tokenizer_file("byte_bpe_50k.json")), token_alignment.piece_tokenizer(model())
+    )
+    found = [aligner.align(["unlikely sequences of words " * 500, "of sequences"]) for _ in range(2)]
+    assert found[0] == found[1] and found[0]["n_a"][0].as_py() >= 2000
+    assert 0 < sum(searched) < 50
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.link_scores(token_alignment.aligned_tokens(empty, tokenizer_file("byte_bpe_50k.json"), model())).count() == 0
