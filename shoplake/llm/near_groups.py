@@ -6,7 +6,8 @@ their full sets, without listing the pairs within a group of copies:
 1. Items under one band key form a group. Keys with the same items, as near
    copies mostly have, count as one group.
 2. Within a group, an item that has been linked is not compared again with the
-   rest of its component, so copies cost a few comparisons per item.
+   rest of its component, so copies cost a few comparisons per item. In large
+   groups, items apart are compared only if they share rare elements.
 3. Groups over `CLUSTER_ITEMS` are cut into parts of that size. All parts hold
    the same few items of the group, which connects them; items that are still
    apart from the group's main component are then compared with all of it.
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +33,14 @@ CLUSTER_ITEMS = 4000
 SHARED_ITEMS = 16
 #: Items apart from the main component of a large group that meet one of its parts at a time.
 GROUP_ITEMS = 4000
-#: Parts with more items than this are first split by the rare elements of their items.
-CROWDED_ITEMS = 500
+#: Parts with more items than this are split, and their items compared, by the rare elements that they share.
+CROWDED_ITEMS = 100
+#: Texts typical of a cluster are compared with all others, until so many of them ...
+MISSES = 8
+#: ... have linked less than one in so many of those left.
+FEW_FOUND = 50
+#: Pairs that may be linked are listed about so many at a time.
+PAIRS = 1 << 18
 #: Small parts are compared together, in tables of about this size.
 TABLE_BYTES = 1 << 21
 
@@ -196,21 +204,42 @@ def _components_of(texts: pa.ChunkedArray, part: np.ndarray, sets_of: SetsOf, pe
         rows.append(row + block.first)
         # An element has another code in each part, so that one array can mark those of all parts.
         hashes.append(value ^ salts[part[rows[-1]]])
-    rows, codes = np.concatenate(rows), np.unique(np.concatenate(hashes), return_inverse=True)[1]
+    rows, codes = np.concatenate(rows), pd.factorize(np.concatenate(hashes))[0]
     sizes = np.bincount(rows, minlength=len(texts))
     if np.bincount(part).max(initial=0) <= CROWDED_ITEMS:
         return _compared(codes, sizes, part, percent)
     # Texts of one part that no shared rare elements connect needn't be compared: they become parts of their own.
+    codes = _rare_first(rows, codes)
     apart = _sharing_rare_elements(rows, codes, sizes, percent)
-    codes = np.unique(apart[rows] * len(codes) + codes, return_inverse=True)[1]
-    order = np.argsort(apart, kind="stable")
-    starts = (np.cumsum(sizes) - sizes)[order]
-    codes = codes[np.arange(len(codes)) + np.repeat(starts - np.cumsum(sizes[order]) + sizes[order], sizes[order])]
+    crowded = np.bincount(apart, minlength=len(texts)) > CROWDED_ITEMS
     roots = np.empty(len(texts), np.int64)
-    roots[order] = order[_compared(codes, sizes[order], np.unique(apart[order], return_inverse=True)[1], percent)]
+    bounds = np.r_[0, np.cumsum(sizes)]
+    for own in [np.flatnonzero(apart == root) for root in np.flatnonzero(crowded)]:
+        roots[own] = own[_compared_by_rare_elements(codes[_spans(bounds[own], sizes[own])], sizes[own], percent)]
+    order = np.argsort(apart, kind="stable")
+    order = order[~crowded[apart[order]]]
+    if len(order):
+        part = np.unique(apart[order], return_inverse=True)[1]
+        codes = np.repeat(part, sizes[order]) * len(codes) + codes[_spans(bounds[order], sizes[order])]
+        roots[order] = order[_compared(pd.factorize(codes)[0], sizes[order], part, percent)]
     return roots
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the spans with these starts and lengths, one span after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _rare_first(rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The elements of each text in one order for all, rare ones first, numbered by their place in it."""
+    counts = np.bincount(codes)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    ordered = rows * len(counts) + rank[codes]
+    ordered.sort()
+    return ordered - rows * len(counts)
+
+
 def _sharing_rare_elements(rows: np.ndarray, codes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """A number for each text, equal for texts that may be linked.
 
@@ -218,15 +247,10 @@ def _sharing_rare_elements(rows: np.ndarray, codes: np.ndarray, sizes: np.ndarra
     have one in common among the first `100 - percent` per cent of each, and one more.
     Rare elements come first, so that few unlike texts share any of these.
     """
-    counts = np.bincount(codes)
-    rank = np.empty(len(counts), np.int64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    ordered = rows * len(counts) + rank[codes]
-    ordered.sort()
     place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     first = place <= (sizes - -(-percent * sizes // 100))[rows]
-    text, element = rows[first], ordered[first] % len(counts)
-    by_element = np.argsort(element, kind="stable")
+    text, element = rows[first], codes[first]
+    by_element = np.argsort(element)
     text, element = text[by_element], element[by_element]
     same = element[1:] == element[:-1]
     root = np.arange(len(sizes))
@@ -234,6 +258,83 @@ def _sharing_rare_elements(rows: np.ndarray, codes: np.ndarray, sizes: np.ndarra
     return root
 
 
+def _compared_by_rare_elements(codes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each text of one crowded part the number of one text of its component.
+
+    `codes` has the elements of each text, rare ones first. Of two linked texts,
+    the first common element leaves enough elements after it in both for all
+    that they must have in common. So a text that is apart from a cluster of
+    near copies is only compared with those that share its rare elements.
+    """
+    bounds = np.r_[0, np.cumsum(sizes)]
+    roots = np.arange(len(sizes))
+    marked = np.zeros(codes.max(initial=0) + 1, bool)
+
+    def near(pivot: int, others: np.ndarray) -> np.ndarray:
+        marked[own := codes[bounds[pivot] : bounds[pivot + 1]]] = True
+        lengths = sizes[others]
+        shared = np.add.reduceat(marked[codes[_spans(bounds[others], lengths)]], np.cumsum(lengths) - lengths, dtype=np.int64)
+        marked[own] = False
+        return others[100 * shared >= percent * (lengths + sizes[pivot] - shared)]
+
+    def join(text: int, found: np.ndarray) -> None:
+        for root in np.unique(roots[found]):
+            roots[roots == root] = roots[text]
+
+    # Texts first that are most like all others on average: most texts of a cluster are close to such a one.
+    filled = np.flatnonzero(sizes)
+    shared = np.add.reduceat(np.bincount(codes)[codes], bounds[filled]) / len(filled)
+    open_ = filled[np.argsort(-shared / (sizes[filled] + np.median(sizes[filled]) - shared))]
+    misses = 0
+    while len(open_) and misses < MISSES:
+        found = near(open_[0], filled)
+        join(open_[0], found)
+        left = open_[~np.isin(open_, found)]
+        misses += (len(open_) - len(left)) * FEW_FOUND < len(left)
+        open_ = left
+    for text, others in _candidates(codes, sizes, roots, percent):
+        others = others[roots[others] != roots[text]]
+        if len(others):
+            join(text, near(text, others))
+    return roots
+
+
+def _candidates(codes: np.ndarray, sizes: np.ndarray, roots: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Texts with others that may be linked with them; pairs that `roots` joins at the start are left out."""
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    size = sizes[text]
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
+    # The largest text that can be linked if this is the first common element, and the smallest one by size.
+    most, least = (100 + percent) * left // percent - size, -(-percent * size // 100)
+    use = np.flatnonzero((most >= least) & (np.bincount(codes)[codes] > 1))
+    width = sizes.max() + 1
+    use = use[np.argsort(codes[use] * width + size[use])]
+    text, most, least, element = text[use], np.minimum(most[use], width - 1), least[use], codes[use]
+    # Texts of the component that has an element most often needn't look for others there: those look for them.
+    owners, counts = np.unique(element * len(sizes) + roots[text], return_counts=True)
+    owners = owners[np.lexsort((counts, owners // len(sizes)))]
+    main = np.zeros(len(codes) and codes.max() + 1, np.int64)
+    main[owners // len(sizes)] = owners % len(sizes)
+    looking = np.flatnonzero(roots[text] != main[element])
+    looking = looking[np.argsort(text[looking])]
+    keys = element * width + sizes[text]
+    start = np.searchsorted(keys, element[looking] * width + least[looking])
+    met = np.maximum(np.searchsorted(keys, element[looking] * width + most[looking], "right") - start, 0)
+    # Whole texts at a time, of about so many pairs.
+    last = np.r_[text[looking][1:] != text[looking][:-1], True][: len(looking)]
+    ends = np.flatnonzero(last) + 1
+    block = np.cumsum(met)[ends - 1] // PAIRS
+    ends = ends[np.r_[block[1:] != block[:-1], True][: len(ends)]]
+    for low, high in zip(np.r_[0, ends[:-1]], ends):
+        own, other = np.repeat(looking[low:high], met[low:high]), _spans(start[low:high], met[low:high])
+        fits = (sizes[text[own]] <= most[other]) & (roots[text[own]] != roots[text[other]])
+        pairs = np.unique(text[own[fits]] * len(sizes) + text[other[fits]])
+        if len(pairs):
+            cuts = np.flatnonzero(np.diff(pairs // len(sizes))) + 1
+            for group in np.split(pairs, cuts):
+                yield int(group[0] // len(sizes)), group % len(sizes)
+
+
 def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give each a and b the same root; `root` leads every number to its root directly, before and after."""
     while (apart := root[a] != root[b]).any():

@@ -60,3 +60,25 @@ def test_splitting_by_rare_elements_loses_no_link(monkeypatch, percent):
     monkeypatch.setattr(near_groups, "_compared", lambda codes, sizes, part, percent: compared.extend(part) or np.arange(len(sizes)))
     near_groups._components_of(column.slice(0, 150), np.zeros(150, np.int64), character_shingles, 75)
     assert len(set(compared)) == 150  # Texts with only their template in common are never compared.
+
+
+def test_items_apart_from_a_cluster_meet_few_of_its_items(monkeypatch):
+    """Half of the items are close to a text that is none of them, half are too far from it to be linked."""
+    rng = random.Random(5)
+    base, texts = random_words(rng, 100).split(), []
+    for changes in [1] * 150 + [12] * 150:
+        words = list(base)
+        for place in rng.sample(range(100), changes):
+            words[place] = random_words(rng, 1)
+        texts.append(" ".join(words))
+    column, part = pa.chunked_array([texts]), np.zeros(300, np.int64)
+    monkeypatch.setattr(near_groups, "CROWDED_ITEMS", 300)
+    expected = near_groups._components_of(column, part, character_shingles, 75)
+    assert len(set(expected[:150])) == 1 and len(set(expected)) > 100
+    met = []
+    candidates = near_groups._candidates
+    monkeypatch.setattr(near_groups, "CROWDED_ITEMS", 100)
+    monkeypatch.setattr(near_groups, "_candidates", lambda *args: ((met.append(len(found[1])), found)[1] for found in candidates(*args)))
+    roots = near_groups._components_of(column, part, character_shingles, 75)
+    assert [list(roots).index(root) for root in roots] == [list(expected).index(root) for root in expected]
+    assert sum(met) < 300  # Comparing each item apart with all of the cluster takes 22,500 pairs.
